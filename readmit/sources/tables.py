@@ -106,6 +106,18 @@ def _new_version() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def begin_version(target: str) -> tuple[str, str]:
+    """A new, not yet visible version folder of ``target``: ``(version, path)``."""
+    version = _new_version()
+    return version, f"{target.rstrip('/')}/{_DATA}/{version}"
+
+
+def commit_version(spark: SparkSession, target: str, version: str) -> None:
+    """Make ``version`` the current one by creating its marker."""
+    fs, marker, _ = _fs(spark, f"{target.rstrip('/')}/{_MARKERS}/{version}")
+    fs.create(marker, False).close()
+
+
 def publish_table(df: DataFrame, target: str, fmt: str = "parquet",
                   options: dict[str, str] | None = None) -> str:
     """Replace the table at ``target`` with ``df``; returns the new version path.
@@ -116,13 +128,9 @@ def publish_table(df: DataFrame, target: str, fmt: str = "parquet",
     marker afterwards is the single step that makes the version current.
     Earlier versions are left for readers that still hold them.
     """
-    spark = df.sparkSession
-    version = _new_version()
-    data_path = f"{target.rstrip('/')}/{_DATA}/{version}"
+    version, data_path = begin_version(target)
     df.write.mode("errorifexists").format(fmt).options(**(options or {})).save(data_path)
-    fs, marker, _ = _fs(spark, f"{target.rstrip('/')}/{_MARKERS}/{version}")
-    out = fs.create(marker, False)
-    out.close()
+    commit_version(df.sparkSession, target, version)
     return data_path
 
 
