@@ -119,7 +119,8 @@ def commit_version(spark: SparkSession, target: str, version: str) -> None:
 
 
 def publish_table(df: DataFrame, target: str, fmt: str = "parquet",
-                  options: dict[str, str] | None = None) -> str:
+                  options: dict[str, str] | None = None,
+                  partition_by: list[str] | None = None) -> str:
     """Replace the table at ``target`` with ``df``; returns the new version path.
 
     The data goes to a new version folder first. Spark's file committer only
@@ -129,7 +130,10 @@ def publish_table(df: DataFrame, target: str, fmt: str = "parquet",
     Earlier versions are left for readers that still hold them.
     """
     version, data_path = begin_version(target)
-    df.write.mode("errorifexists").format(fmt).options(**(options or {})).save(data_path)
+    writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(data_path)
     commit_version(df.sparkSession, target, version)
     return data_path
 
