@@ -91,3 +91,11 @@ TARGET = "target"
 
 NUMERIC_FEATURES = FEATURE_COLUMNS[1:16]
 CATEGORICAL_FEATURES = FEATURE_COLUMNS[16:]
+
+# Types of the feature table columns, as the CSV hand-off reads them back.
+FEATURES = _struct(
+    ("target", L), *((c, L) for c in COUNT_COLUMNS), ("utilization_total", L),
+    ("meds_per_day", D), ("procedures_per_day", D), ("diabetesmed_flag", L),
+    ("insulin_used_flag", L), ("med_changed_flag", L), ("high_inpatient_flag", L),
+    ("age_mid", L), *((c, S) for c in CATEGORICAL_FEATURES),
+)

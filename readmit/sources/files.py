@@ -27,8 +27,13 @@ CSV_WRITE_OPTIONS = {
     "emptyValue": '""',
     "nullValue": "",
 }
+# On read, a NULL is an unquoted empty field; the null token below only keeps a
+# quoted empty string ("") from being taken for NULL, and never occurs in data.
+NULL_TOKEN = "\u0000null\u0000"
+
 CSV_READ_OPTIONS = {
     "header": "true",
+    "nullValue": NULL_TOKEN,
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
