@@ -101,14 +101,18 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath, jvm
 
 
-def _new_version() -> str:
+def _new_version(tag: str | None = None) -> str:
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-    return f"{stamp}-{uuid.uuid4().hex[:8]}"
+    return f"{stamp}-{uuid.uuid4().hex[:8]}" + (f"-{tag}" if tag else "")
 
 
-def begin_version(target: str) -> tuple[str, str]:
-    """A new, not yet visible version folder of ``target``: ``(version, path)``."""
-    version = _new_version()
+def begin_version(target: str, tag: str | None = None) -> tuple[str, str]:
+    """A new, not yet visible version folder of ``target``: ``(version, path)``.
+
+    ``tag`` is appended to the version name, for example the micro-batch that
+    produced it, so that a replayed batch can see it was already applied.
+    """
+    version = _new_version(tag)
     return version, f"{target.rstrip('/')}/{_DATA}/{version}"
 
 
@@ -120,7 +124,7 @@ def commit_version(spark: SparkSession, target: str, version: str) -> None:
 
 def publish_table(df: DataFrame, target: str, fmt: str = "parquet",
                   options: dict[str, str] | None = None,
-                  partition_by: list[str] | None = None) -> str:
+                  partition_by: list[str] | None = None, tag: str | None = None) -> str:
     """Replace the table at ``target`` with ``df``; returns the new version path.
 
     The data goes to a new version folder first. Spark's file committer only
@@ -129,7 +133,7 @@ def publish_table(df: DataFrame, target: str, fmt: str = "parquet",
     marker afterwards is the single step that makes the version current.
     Earlier versions are left for readers that still hold them.
     """
-    version, data_path = begin_version(target)
+    version, data_path = begin_version(target, tag)
     writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -149,6 +153,15 @@ def current_version(spark: SparkSession, target: str) -> str | None:
     return f"{target.rstrip('/')}/{_DATA}/{names[-1]}"
 
 
+def current_tag(spark: SparkSession, target: str) -> str | None:
+    """The tag of the current version of ``target`` (None without a version or tag)."""
+    path = current_version(spark, target)
+    if path is None:
+        return None
+    parts = path.rsplit("/", 1)[-1].split("-", 2)
+    return parts[2] if len(parts) == 3 else None
+
+
 def read_published(spark: SparkSession, target: str, fmt: str = "parquet",
                    options: dict[str, str] | None = None) -> DataFrame:
     """Read the current version of a table written by :func:`publish_table`."""
