@@ -71,6 +71,15 @@ def _filled(c: str, median: float | None) -> Column:
     return F.coalesce(v, F.lit(median if median is not None else 0.0).cast("double"))
 
 
+def _one_hot_slot(idx: Column):
+    """Element function for ``F.transform``: 1.0 at slot ``idx``, else 0.0.
+
+    It takes exactly one argument; ``F.transform`` would pass the position as
+    a second one.
+    """
+    return lambda slot: F.when(slot == idx, F.lit(1.0)).otherwise(F.lit(0.0))
+
+
 @dataclass
 class Preprocessor:
     """Fitted statistics of the encoder, small enough to hold on the driver."""
@@ -173,10 +182,8 @@ class Preprocessor:
             if width == 0:
                 blocks.append(F.array().cast("array<double>"))
                 continue
-            idx = F.col(f"_idx_{c}").cast("int")
-            blocks.append(F.transform(
-                F.sequence(F.lit(0), F.lit(width - 1)),
-                lambda i, idx=idx: F.when(i == idx, F.lit(1.0)).otherwise(F.lit(0.0))))
+            blocks.append(F.transform(F.sequence(F.lit(0), F.lit(width - 1)),
+                                      _one_hot_slot(F.col(f"_idx_{c}").cast("int"))))
         return indexed.select(*keep, F.concat(*blocks).alias("features"))
 
     # -- reports and persistence ------------------------------------------------

@@ -344,3 +344,54 @@ def model_save_load(spark: SparkSession, raw_dir: str,
 def read_saved_metrics(spark: SparkSession, model_dir: str) -> DataFrame:
     """The metrics JSON of the latest saved run under ``model_dir``."""
     return read_metrics(spark, f"{current_version(spark, model_dir)}/metrics.json")
+
+
+# -- reference SQL (DuckDB) for the fitted encoder statistics -----------------------
+
+_FEATURE_CTES = feature_plan.FEATURE_CTES
+
+
+def _union(parts: list[str]) -> str:
+    return "\nUNION ALL ".join(parts)
+
+
+_MEDIANS = _union([
+    f"SELECT '{c}' AS feature, "
+    f"median(CASE WHEN NOT isnan(CAST({c} AS DOUBLE)) THEN CAST({c} AS DOUBLE) END) AS median, "
+    f"count(*) FILTER (WHERE {c} IS NULL OR isnan(CAST({c} AS DOUBLE)))::BIGINT AS n_missing "
+    f"FROM diabetes_features" for c in schemas.NUMERIC_FEATURES])
+
+IMPUTE_MEDIAN_SQL = f"WITH {_FEATURE_CTES}\n{_MEDIANS}"
+
+STANDARD_SCALE_SQL = f"""WITH {_FEATURE_CTES}, medians AS ({_MEDIANS}),
+filled AS ({_union([
+    f"SELECT '{c}' AS feature, coalesce(CASE WHEN NOT isnan(CAST({c} AS DOUBLE)) "
+    f"THEN CAST({c} AS DOUBLE) END, (SELECT coalesce(median, 0.0) FROM medians "
+    f"WHERE feature = '{c}')) AS value FROM diabetes_features" for c in schemas.NUMERIC_FEATURES])})
+SELECT feature, avg(value) AS mean,
+       CASE WHEN stddev_pop(value) = 0 THEN 1.0 ELSE stddev_pop(value) END AS scale
+FROM filled GROUP BY feature"""
+
+_CATEGORY_COUNTS = f"""counts AS ({_union([
+    f"SELECT '{c}' AS feature, CAST(\"{c}\" AS VARCHAR) AS category, count(*)::BIGINT AS n "
+    f"FROM features_keyed GROUP BY 2" for c in schemas.CATEGORICAL_FEATURES])}),
+modes AS (
+  SELECT f.feature, m.category AS mode,
+         coalesce((SELECT n FROM counts c WHERE c.feature = f.feature AND c.category IS NULL),
+                  0)::BIGINT AS n_missing
+  FROM (SELECT DISTINCT feature FROM counts) f
+  LEFT JOIN (SELECT feature, category, row_number() OVER (PARTITION BY feature
+                    ORDER BY n DESC, category ASC) AS r
+             FROM counts WHERE category IS NOT NULL) m ON m.feature = f.feature AND m.r = 1)"""
+
+IMPUTE_MODE_SQL = f"WITH {_FEATURE_CTES}, {_CATEGORY_COUNTS}\nSELECT feature, mode, n_missing FROM modes"
+
+ONE_HOT_ENCODE_SQL = f"""WITH {_FEATURE_CTES}, {_CATEGORY_COUNTS},
+filled AS (
+  SELECT c.feature, coalesce(c.category, m.mode) AS category, c.n
+  FROM counts c JOIN modes m ON m.feature = c.feature
+  WHERE coalesce(c.category, m.mode) IS NOT NULL),
+vocab AS (SELECT feature, category, sum(n)::BIGINT AS n FROM filled GROUP BY feature, category)
+SELECT feature, category,
+       (row_number() OVER (PARTITION BY feature ORDER BY category))::INTEGER AS slot, n
+FROM vocab"""
