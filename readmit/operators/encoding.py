@@ -71,13 +71,16 @@ def _filled(c: str, median: float | None) -> Column:
     return F.coalesce(v, F.lit(median if median is not None else 0.0).cast("double"))
 
 
-def _one_hot_slot(idx: Column):
-    """Element function for ``F.transform``: 1.0 at slot ``idx``, else 0.0.
+def one_hot_block(idx: Column, width: int) -> Column:
+    """``width`` doubles: 1.0 at position ``idx`` and 0.0 elsewhere; all 0.0 when
+    ``idx`` is outside ``[0, width)``, as for a value not seen in fitting.
 
-    It takes exactly one argument; ``F.transform`` would pass the position as
-    a second one.
+    A ``transform`` over the slot numbers; it measured faster than splicing
+    ``array_repeat`` pieces together. The element function takes exactly one
+    argument, since ``transform`` would pass the position as a second one.
     """
-    return lambda slot: F.when(slot == idx, F.lit(1.0)).otherwise(F.lit(0.0))
+    return F.transform(F.sequence(F.lit(0), F.lit(width - 1)),
+                       lambda slot: F.when(slot == idx, F.lit(1.0)).otherwise(F.lit(0.0)))
 
 
 @dataclass
@@ -173,8 +176,8 @@ class Preprocessor:
     def assemble(self, df: DataFrame, keep: list[str]) -> DataFrame:
         """``keep`` columns plus ``features``: numeric block then one-hot blocks, as doubles.
 
-        Each one-hot block is built by ``transform`` over its slot numbers, a
-        JVM array expression, so no row leaves the JVM.
+        Each one-hot block is built by :func:`one_hot_block`, a JVM array
+        expression, so no row leaves the JVM.
         """
         indexed = self._indexed(df.select(*keep, *self.numeric, *self.categorical))
         blocks = [F.array(*self.numeric_columns()).cast("array<double>")]
@@ -182,8 +185,7 @@ class Preprocessor:
             if width == 0:
                 blocks.append(F.array().cast("array<double>"))
                 continue
-            blocks.append(F.transform(F.sequence(F.lit(0), F.lit(width - 1)),
-                                      _one_hot_slot(F.col(f"_idx_{c}").cast("int"))))
+            blocks.append(one_hot_block(F.col(f"_idx_{c}").cast("int"), width))
         return indexed.select(*keep, F.concat(*blocks).alias("features"))
 
     # -- reports and persistence ------------------------------------------------

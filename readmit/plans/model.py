@@ -102,10 +102,12 @@ def fit_run(keyed: DataFrame, target_col: str = "target", test_size: float = 0.2
             threshold: float = 0.5, fit_on: str = "all", seed: int = 42,
             **mlp_args) -> TrainingRun:
     """Split, fit encoders, train and score; ``keyed`` must carry ``encounter_id``."""
-    require_binary_target(keyed, target_col)
+    if target_col not in keyed.columns:
+        raise ValueError(f"target column {target_col!r} not found")
     checkpoint_root(keyed.sparkSession)
     numeric, categorical = feature_lists(keyed, target_col)
     base = keyed.checkpoint(eager=True)
+    require_binary_target(base, target_col)
     split = split_rows(base, target_col, "encounter_id", test_size, seed).checkpoint(eager=True)
     fit_rows = split if fit_on == "all" else split.filter(~F.col("is_test"))
     if fit_on not in ("all", "train"):
