@@ -21,6 +21,7 @@ from readmit.operators.dedup import dedup
 from readmit.operators.history import prior_events
 from readmit.plans import clean as clean_plan
 from readmit.plans import features as feature_plan
+from readmit.session import checkpoint_root
 from readmit.sources.tables import read_table, table_path
 
 MICROS_PER_DAY = 86_400_000_000
@@ -120,15 +121,16 @@ def frequent_codes(diagnoses: DataFrame, share: float = 0.01) -> DataFrame:
     """``diag_code, rows_est`` for codes holding at least ``share`` of non-NULL code rows.
 
     One pass over the rows: a grouped count with partial aggregation before
-    the shuffle, so each task ships one row per code it saw. The share is
-    taken against the total of those per-code counts, a table of one row per
-    distinct code. Counts are exact, which is within any stated error.
+    the shuffle, so each task ships one row per code it saw. The per-code
+    table is checkpointed; its total (one number) sets the threshold. Counts
+    are exact, which is within any stated error.
     """
-    per_code = diagnoses.filter(F.col("diag_code").isNotNull()).groupBy("diag_code") \
-        .agg(F.count(F.lit(1)).alias("_n"))
-    total = F.sum("_n").over(Window.partitionBy())
-    return (per_code.withColumn("_total", total)
-            .filter(F.col("_n") >= F.lit(share) * F.col("_total"))
+    checkpoint_root(diagnoses.sparkSession)
+    per_code = (diagnoses.filter(F.col("diag_code").isNotNull()).groupBy("diag_code")
+                .agg(F.count(F.lit(1)).alias("_n"))
+                .checkpoint(eager=True))
+    total = per_code.agg(F.sum("_n")).first()[0] or 0
+    return (per_code.filter(F.col("_n") >= F.lit(share * total))
             .select("diag_code", F.col("_n").cast("double").alias("rows_est")))
 
 
