@@ -92,6 +92,57 @@ def readmission_rollup_age_gender(spark: SparkSession, raw_dir: str) -> DataFram
     return rollup_rates(feature_plan.features(spark, raw_dir), "age_mid", "gender")
 
 
+def rate_by_utilization(features: DataFrame, label: str = "target") -> DataFrame:
+    """Readmission per prior-utilisation count, with the share of rows at or above it.
+
+    ``share_at_or_above`` is what a rule ``utilization_total >= k`` would flag
+    on its own; the running total is taken over the grouped table, one row per
+    distinct count.
+    """
+    grouped = rate_by_group(features, "utilization_total", label)
+    at_or_above = Window.orderBy(F.col("utilization_total").desc()) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.sum("n").over(Window.partitionBy())
+    return (grouped.select("utilization_total", "n", "readmitted", "rate",
+                           (F.sum("n").over(at_or_above) / total).alias("share_at_or_above"))
+            .orderBy("utilization_total"))
+
+
+def readmission_rate_by_utilization(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Readmission rate for each prior-utilisation count of the feature table."""
+    return rate_by_utilization(feature_plan.features(spark, raw_dir))
+
+
+def monthly_feature_means(keyed: DataFrame, survivors: DataFrame,
+                          cols=tuple(schemas.NUMERIC_FEATURES)) -> DataFrame:
+    """``month, feature, n, n_missing, mean`` of every numeric feature per admission month.
+
+    Feature rows are joined to their encounter's admission time on
+    ``encounter_id`` (both sides are already partitioned by it), unpivoted to
+    ``(month, feature, value)`` and averaged; a shift in a mean flags a
+    change in a source before a model is retrained on it.
+    """
+    admitted = survivors.filter(F.col("encounter_id").isNotNull()
+                                & F.col("admitted_at").isNotNull()) \
+        .select("encounter_id", utc_month("admitted_at").alias("month"))
+    rows = keyed.select("encounter_id", *cols).join(admitted, "encounter_id")
+    pairs = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
+             for c in cols]
+    long = rows.select("month", F.inline(F.array(*pairs)))
+    return (long.groupBy("month", "feature")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("n"),
+                 F.count_if(F.col("value").isNull()).cast("bigint").alias("n_missing"),
+                 F.avg("value").alias("mean"))
+            .orderBy("month", "feature"))
+
+
+def feature_drift_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly mean of each numeric feature, by admission month."""
+    raw = clean_plan.read_raw(spark, raw_dir)
+    keyed = feature_plan.build_features(clean_plan.build_clean(raw), keep_ids=True)
+    return monthly_feature_means(keyed, encounter_survivors(raw.encounters))
+
+
 # -- diagnosis codes --------------------------------------------------------------
 
 
@@ -279,3 +330,24 @@ SELECT CAST(date_trunc('month', DATE '1970-01-01'
        (count(*) FILTER (WHERE coalesce(readmitted_label, 0) = 1))::DOUBLE / count(*) AS rate
 FROM survivors WHERE encounter_id IS NOT NULL AND admitted_at IS NOT NULL
 GROUP BY 1 ORDER BY 1"""
+
+READMISSION_RATE_BY_UTILIZATION_SQL = f"""WITH {_F},
+g AS (SELECT utilization_total, count(*)::BIGINT AS n,
+             count(*) FILTER (WHERE target = 1)::BIGINT AS readmitted
+      FROM diabetes_features GROUP BY utilization_total)
+SELECT utilization_total, n, readmitted, readmitted::DOUBLE / n AS rate,
+       sum(n) OVER (ORDER BY utilization_total DESC ROWS BETWEEN UNBOUNDED PRECEDING
+                    AND CURRENT ROW)::DOUBLE / sum(n) OVER () AS share_at_or_above
+FROM g ORDER BY utilization_total"""
+
+_MONTH = ("CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor(epoch_us(s.admitted_at) "
+          "/ 86400000000) AS INTEGER)) AS DATE)")
+FEATURE_DRIFT_BY_MONTH_SQL = f"""WITH {_F}, {SURVIVORS_CTE},
+rows AS (SELECT {_MONTH} AS month, f.* FROM features_keyed f JOIN survivors s
+         ON s.encounter_id = f.encounter_id WHERE s.admitted_at IS NOT NULL),
+long AS ({" UNION ALL ".join(
+    f"SELECT month, '{c}' AS feature, CAST({c} AS DOUBLE) AS value FROM rows"
+    for c in schemas.NUMERIC_FEATURES)})
+SELECT month, feature, count(*)::BIGINT AS n, count(*) FILTER (WHERE value IS NULL)::BIGINT
+       AS n_missing, avg(value) AS mean
+FROM long GROUP BY month, feature ORDER BY month, feature"""
