@@ -84,6 +84,20 @@ def average_precision(df: DataFrame, label: str = "actual", score: str = "score"
                  .alias("average_precision"))
 
 
+def rank_metrics(df: DataFrame, label: str = "actual", score: str = "score",
+                 buckets: int = 1024) -> DataFrame:
+    """One row ``roc_auc, average_precision`` from a single score table."""
+    t = score_table(df, label, score, buckets)
+    area = F.sum(F.col("pos") * (F.col("neg_below") + F.lit(0.5) * F.col("neg")))
+    pairs = F.max(F.col("P")) * F.max(F.col("N"))
+    tp = F.col("P") - F.col("pos_below")
+    fp = F.col("N") - F.col("neg_below")
+    term = F.when(F.col("pos") > 0, F.col("pos") / F.col("P") * tp / (tp + fp))
+    return t.agg(F.when(pairs > 0, area / pairs).alias("roc_auc"),
+                 F.when(F.max("P") > 0, F.coalesce(F.sum(term), F.lit(0.0)))
+                 .alias("average_precision"))
+
+
 def binned_roc_auc(df: DataFrame, label: str = "actual", score: str = "score",
                    bins: int = 10000, low: float = 0.0, high: float = 1.0) -> DataFrame:
     """ROC AUC from a fixed histogram of scores in one aggregation pass.

@@ -136,8 +136,8 @@ def evaluate(scored: DataFrame, actual: str = "actual", predicted: str = "predic
     """
     row = metrics.binary_metrics(scored, actual, predicted, zero_division=0.0,
                                  extended=True).first().asDict()
-    row["roc_auc"] = ranking.roc_auc(scored, actual, score).first()["roc_auc"]
-    row["pr_auc"] = ranking.average_precision(scored, actual, score).first()["average_precision"]
+    ranks = ranking.rank_metrics(scored, actual, score).first()
+    row["roc_auc"], row["pr_auc"] = ranks["roc_auc"], ranks["average_precision"]
     if row["balanced_accuracy"] is None and (row["tp"] + row["fn"] + row["tn"] + row["fp"]) > 0:
         row["balanced_accuracy"] = 0.0
     return row

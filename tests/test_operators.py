@@ -45,6 +45,8 @@ def test_rank_metrics_match_brute_force(spark):
         ap = ranking.average_precision(df, buckets=8).first()[0]
         assert abs(auc - brute_auc(rows)) < 1e-12
         assert abs(ap - brute_ap(rows)) < 1e-12
+        both = ranking.rank_metrics(df, buckets=8).first()
+        assert (both["roc_auc"], both["average_precision"]) == (auc, ap)
         binned = ranking.binned_roc_auc(df, bins=1000).first()
         assert abs(binned["roc_auc"] - auc) <= binned["max_error"] + 1e-12
 
