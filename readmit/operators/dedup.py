@@ -31,21 +31,19 @@ def survivor_order(df: DataFrame, keys: list[str], order_by: list[str] | None,
 
 
 def dedup(df: DataFrame, keys: list[str], order_by: list[str] | None = None,
-          latest: str | None = "loaded_at", keep: list[str] | None = None,
-          cluster_by: list[str] | None = None) -> DataFrame:
+          latest: str | None = "loaded_at", keep: list[str] | None = None) -> DataFrame:
     """One row per distinct ``keys`` value (NULL keys form one group).
 
     ``latest`` names the load-time column that decides the survivor; ``keep``
-    lists the output columns (default: all but ``latest``). ``cluster_by``, a
-    leading subset of ``keys``, hash-partitions the rows by those columns
-    first; the window is then computed without a shuffle of its own, and later
-    grouping or joining on ``cluster_by`` reuses the same partitioning.
+    lists the output columns (default: all but ``latest``).
+
+    The input must not be repartitioned by the keys beforehand: the shuffle
+    has to come from the window itself for Spark to place the per-partition
+    top-1 before it.
     """
     if latest is not None and latest not in df.columns:
         latest = None
     window = Window.partitionBy(*keys).orderBy(*survivor_order(df, keys, order_by, latest))
-    if cluster_by:
-        df = df.repartition(*cluster_by)
     out_cols = keep if keep is not None else [c for c in df.columns if c != latest]
     return (df.withColumn("_survivor_rank", F.row_number().over(window))
               .filter(F.col("_survivor_rank") == 1)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from readmit.operators import metrics, ranking
 from readmit.operators.dedup import dedup
 from readmit.operators.history import prior_events
@@ -170,3 +172,17 @@ def test_attach_with_hot_keys_equals_plain_join(spark):
 def test_threshold_is_inclusive(spark):
     df = spark.createDataFrame([(0.5,), (0.4999,)], "s double")
     assert [r[0] for r in df.select(metrics.threshold_predict("s")).collect()] == [1, 0]
+
+
+def test_clean_build_with_hot_patients_equals_plain_build(spark, sf_small):
+    from readmit.plans import clean
+
+    raw = clean.read_raw(spark, sf_small)
+    st = clean.Stages(raw)
+    busiest = [r[0] for r in raw.encounters.filter("patient_nbr IS NOT NULL")
+               .groupBy("patient_nbr").count().orderBy(F.desc("count")).limit(3).collect()]
+    plain = clean.join_stages(st.encounters_clean, st.patients_clean, st.treatments_clean,
+                              st.diagnoses_wide, None)
+    split = clean.join_stages(st.encounters_clean, st.patients_clean, st.treatments_clean,
+                              st.diagnoses_wide, busiest)
+    assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, split.collect()), key=str)
