@@ -4,6 +4,7 @@ from readmit.functions.derive import (
     AGE_MIDPOINTS,
     INSULIN_USED,
     age_midpoint,
+    fill_numeric,
     flag,
     map_values,
     row_total,
@@ -21,6 +22,6 @@ from readmit.functions.text import (
 
 __all__ = [
     "AGE_MIDPOINTS", "INSULIN_USED", "TRUTHY", "UNICODE_WHITESPACE", "age_midpoint",
-    "clean_categorical", "code_prefix", "fill_code", "flag", "map_values",
+    "clean_categorical", "code_prefix", "fill_code", "fill_numeric", "flag", "map_values",
     "normalize_yes_no", "row_total", "safe_ratio", "strip_whitespace",
 ]

@@ -36,6 +36,11 @@ def row_total(*cols: str | Column) -> Column:
     return total
 
 
+def fill_numeric(c: str | Column, value: int = 0) -> Column:
+    """The value, or ``value`` (as a bigint) where it is NULL; negatives are kept."""
+    return F.coalesce(_col(c), F.lit(value).cast("bigint"))
+
+
 def safe_ratio(num: str | Column, den: str | Column, default: float = 0.0) -> Column:
     """``num / den`` as a double when ``den > 0``, else ``default``."""
     d = _col(den)
