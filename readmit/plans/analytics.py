@@ -280,7 +280,7 @@ def approx_stay_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
     return approx_quantiles(clean_plan.clean_table(spark, raw_dir))
 
 
-# -- reference SQL (DuckDB, over views patients, encounters, treatments, diagnoses)
+# -- the same results as DuckDB SQL over views patients, encounters, treatments, diagnoses
 
 _F = feature_plan.FEATURE_CTES
 _KEEP = ", ".join(f'"{c}"' for c in [*schemas.JOB_COLUMNS["encounters"], "admitted_at"])

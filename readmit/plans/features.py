@@ -117,7 +117,7 @@ def diagnosis_prefix(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _per_encounter(spark, raw_dir, "diag1_grp", "diag2_grp", "diag3_grp")
 
 
-# -- reference SQL (DuckDB) -------------------------------------------------------
+# -- the same results as DuckDB SQL, used by the tests ---------------------------
 
 _AGE_CASE = " ".join(f"WHEN '{k}' THEN {v}" for k, v in derive.AGE_MIDPOINTS.items())
 _INSULIN = ", ".join(f"'{v}'" for v in derive.INSULIN_USED)

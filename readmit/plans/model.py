@@ -348,7 +348,7 @@ def read_saved_metrics(spark: SparkSession, model_dir: str) -> DataFrame:
     return read_metrics(spark, f"{current_version(spark, model_dir)}/metrics.json")
 
 
-# -- reference SQL (DuckDB) for the fitted encoder statistics -----------------------
+# -- the fitted encoder statistics as DuckDB SQL, used by the tests --------------
 
 _FEATURE_CTES = feature_plan.FEATURE_CTES
 

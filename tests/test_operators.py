@@ -62,7 +62,7 @@ def test_rank_metrics_single_class(spark):
 
 
 def test_published_confusion_counts_give_published_scores(spark):
-    # Counts and scores published for one held-out run of the network.
+    # Confusion counts whose scores are known to four places.
     rows = [(0, 0)] * 210 + [(0, 1)] * 20 + [(1, 0)] * 9 + [(1, 1)] * 761
     df = spark.createDataFrame(rows, "actual int, predicted int")
     m = metrics.binary_metrics(df, zero_division=0.0, extended=True).first()
@@ -71,7 +71,7 @@ def test_published_confusion_counts_give_published_scores(spark):
     assert round(m["f1"], 4) == 0.9813
     assert round(m["specificity"], 4) == 0.9130
     assert round(m["balanced_accuracy"], 4) == 0.9507
-    # Counts and rounded scores published for the baseline rule.
+    # Counts of the baseline rule on a larger table, with its rounded scores.
     rows = [(0, 0)] * 120 + [(0, 1)] * 1031 + [(1, 0)] * 54 + [(1, 1)] * 3795
     df = spark.createDataFrame(rows, "actual int, predicted int")
     m = metrics.binary_metrics(df, digits=4).first()
