@@ -108,3 +108,21 @@ def test_encoder_fit(spark):
     out = prep.assemble(spark.createDataFrame([(1.0, "zz"), (None, "b")], "x double, c string"), [])
     vecs = [r["features"] for r in out.collect()]
     assert vecs[0][1:] == [0.0, 0.0] and vecs[1][1:] == [0.0, 1.0]
+
+
+def test_pipeline_stages(spark, keyed):
+    from pyspark.ml import Pipeline
+
+    from readmit.operators.estimators import (
+        ReadmissionEncoder,
+        ReadmissionNetwork,
+    )
+
+    fitted = Pipeline(stages=[ReadmissionEncoder(layout="compact"),
+                              ReadmissionNetwork(epochs=3, shards=2)]).fit(keyed)
+    scored = fitted.transform(keyed)
+    assert set(scored.columns) >= {"encounter_id", "target", "probability", "prediction"}
+    assert "num" not in scored.columns and scored.count() == 600
+    dense = ReadmissionEncoder().fit(keyed).transform(keyed)
+    widths = {len(r["features"]) for r in dense.select("features").collect()}
+    assert widths == {2 + 3}
