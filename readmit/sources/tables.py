@@ -153,6 +153,16 @@ def current_version(spark: SparkSession, target: str) -> str | None:
     return f"{target.rstrip('/')}/{_DATA}/{names[-1]}"
 
 
+def published_children(spark: SparkSession, root: str, prefix: str = "") -> list[str]:
+    """Paths of the published tables directly under ``root`` whose names start with ``prefix``."""
+    fs, path, _ = _fs(spark, root)
+    if not fs.exists(path):
+        return []
+    children = sorted(st.getPath().toString() for st in fs.listStatus(path)
+                      if st.getPath().getName().startswith(prefix))
+    return [c for c in children if current_version(spark, c)]
+
+
 def current_tag(spark: SparkSession, target: str) -> str | None:
     """The tag of the current version of ``target`` (None without a version or tag)."""
     path = current_version(spark, target)

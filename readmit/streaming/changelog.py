@@ -4,31 +4,28 @@ The merge-based jobs in :mod:`readmit.streaming.jobs` republish whole tables
 on every micro-batch. Here the state store holds the current row of every
 key, so a micro-batch costs work in proportion to its own rows:
 
-1. Spark computes an order key for every row (no Python);
-2. ``applyInPandasWithState`` compares a key's rows of the micro-batch with its
-   stored row and, only when one of them wins, stores it and emits it;
-3. emitted rows are appended to a Parquet change log by the file sink, which
-   commits exactly once per micro-batch together with the checkpoint.
+1. a streaming aggregation keeps, per key, ``min_by`` of the row over an order
+   key (latest load time first, then the other columns in schema order,
+   ascending, NULLs last), entirely in the JVM;
+2. in update mode each micro-batch yields the keys it touched with their
+   current row, published as its own folder of the change log.
 
 The current table is the best row per key over the change log
-(:func:`current_from_log`); a batch job may compact the log into a table.
-
-"Best" is the latest load time; ties go to the other columns in schema order,
-ascending, NULLs last. The order key holds the negated load time and, per
-column, a NULL flag and the value, so plain tuple comparison in Python gives
-the same order as the batch deduplication.
+(:func:`current_from_log` over :func:`read_log`); a batch job may compact the
+log into a table.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from readmit.operators.merge import key_present, latest_per_key
+from readmit.sources.tables import publish_table, published_children, read_published
 
 
 def _rank_columns(df: DataFrame, keys: list[str], load_time: str) -> list:
@@ -45,62 +42,55 @@ def _rank_columns(df: DataFrame, keys: list[str], load_time: str) -> list:
     return cols
 
 
-def _clean(v):
-    return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
-
-
 def latest_changes(stream: DataFrame, keys: list[str], load_time: str = "loaded_at") -> DataFrame:
-    """A stream of rows that became the current version of their key.
+    """Per key, the best row seen so far, as a streaming aggregation (update mode).
 
-    Rows with a NULL key part are left out. Works for tables whose columns
-    are integers, strings and timestamps. A key's rows of one micro-batch are
-    compared in one task, so a very hot key costs at most one micro-batch of
-    rows there; bound batches with ``maxFilesPerTrigger`` or ``maxBytesPerTrigger``.
+    ``min_by`` over the order key runs in the JVM: rows are reduced per key
+    within each task before the shuffle, so even a very hot key sends one row
+    per task, and the state store keeps one row per key. Rows with a NULL key
+    part are left out.
     """
     rows = stream.filter(key_present(keys))
-    ranked = rows.select("*", *_rank_columns(rows, keys, load_time))
-    columns = list(ranked.columns)
     payload = list(stream.columns)
-    width = len(payload)
-
-    def keep_best(key, batches, state):
-        best = tuple(state.get) if state.exists else None
-        changed = False
-        for pdf in batches:
-            for rec in pdf[columns].itertuples(index=False, name=None):
-                rec = tuple(_clean(v) for v in rec)
-                if best is None or rec[width:] < best[width:]:
-                    best, changed = rec, True
-        if changed:
-            state.update(best)
-            yield pd.DataFrame([best[:width]], columns=payload)
-
-    return ranked.groupBy(*keys).applyInPandasWithState(
-        keep_best, stream.schema, ranked.schema, "append", GroupStateTimeout.NoTimeout)
+    ranked = rows.select(*keys, F.struct(*payload).alias("_row"),
+                         F.struct(*_rank_columns(rows, keys, load_time)).alias("_rank"))
+    return ranked.groupBy(*keys).agg(F.min_by("_row", "_rank").alias("_row")).select("_row.*")
 
 
 def start_changelog(stream: DataFrame, keys: list[str], log_path: str, checkpoint: str,
                     set_aside_path: str | None = None, available_now: bool = True,
                     load_time: str = "loaded_at") -> list[StreamingQuery]:
-    """Append every new current version of a key to the Parquet change log at ``log_path``.
+    """Publish, per micro-batch, the keys whose best row it touched, under ``log_path``.
 
-    With ``set_aside_path``, rows with a NULL key part are appended there by a
-    second query (checkpointed next to the first). Returns the running queries.
+    Each micro-batch goes to its own folder ``batch-<id>`` as a published
+    version, so a replayed batch replaces its own output and is never counted
+    twice. With ``set_aside_path``, rows with a NULL key part are published
+    there per micro-batch in the same way. Returns the running query.
     """
-    def start(df: DataFrame, path: str, ckpt: str) -> StreamingQuery:
-        writer = (df.writeStream.format("parquet").option("path", path)
-                  .option("checkpointLocation", ckpt).outputMode("append"))
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        publish_table(batch, f"{log_path}/batch-{batch_id:012d}")
+
+    changes = (latest_changes(stream, keys, load_time).writeStream
+               .outputMode("update").foreachBatch(apply)
+               .option("checkpointLocation", f"{checkpoint}/changes"))
+    queries = []
+    for writer in ([changes] + ([stream.filter(~key_present(keys)).writeStream
+                                 .foreachBatch(lambda b, i: publish_table(
+                                     b, f"{set_aside_path}/batch-{i:012d}"))
+                                 .option("checkpointLocation", f"{checkpoint}/set_aside")]
+                                if set_aside_path else [])):
         writer = writer.trigger(availableNow=True) if available_now \
             else writer.trigger(processingTime="1 minute")
-        return writer.start()
-
-    queries = [start(latest_changes(stream, keys, load_time), log_path, f"{checkpoint}/changes")]
-    if set_aside_path:
-        queries.append(start(stream.filter(~key_present(keys)), set_aside_path,
-                             f"{checkpoint}/set_aside"))
+        queries.append(writer.start())
     return queries
 
 
+def read_log(spark, log_path: str) -> DataFrame:
+    """Every published micro-batch folder under ``log_path``, unioned."""
+    parts = [read_published(spark, p) for p in published_children(spark, log_path, "batch-")]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def current_from_log(log: DataFrame, keys: list[str], load_time: str = "loaded_at") -> DataFrame:
     """The current table: the best row per key over the change log."""
     return latest_per_key(log, keys, load_time)
