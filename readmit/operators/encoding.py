@@ -36,15 +36,21 @@ def _stack(df: DataFrame, cols: list[str], value_type: str) -> DataFrame:
     return df.select(F.inline(F.array(*pairs)))
 
 
-def fit_medians(df: DataFrame, cols: list[str]) -> DataFrame:
+def fit_medians(df: DataFrame, cols: list[str], exact: bool = True,
+                accuracy: int = 100_000) -> DataFrame:
     """``feature, median, n_missing`` per numeric column; NaN counts as missing.
 
-    The median is exact (mean of the two middle values for an even count).
+    The exact median is the mean of the two middle values for an even count;
+    its aggregation state holds each distinct value once, which suits counts,
+    flags and ratios of counts. For columns with very many distinct values,
+    ``exact=False`` uses a quantile summary instead (rank error at most
+    ``1 / accuracy`` of the rows, the value returned being one that occurs).
     """
     stacked = _stack(df, cols, "double")
     value = F.when(~F.isnan("value"), F.col("value"))
+    median = F.median(value) if exact else F.percentile_approx(value, 0.5, accuracy)
     return (stacked.groupBy("feature")
-            .agg(F.median(value).alias("median"),
+            .agg(median.cast("double").alias("median"),
                  F.count_if(value.isNull()).cast("bigint").alias("n_missing")))
 
 
@@ -101,10 +107,11 @@ class Preprocessor:
     # -- fitting ----------------------------------------------------------------
 
     @classmethod
-    def fit(cls, df: DataFrame, numeric: list[str], categorical: list[str]) -> "Preprocessor":
+    def fit(cls, df: DataFrame, numeric: list[str], categorical: list[str],
+            exact_median: bool = True) -> "Preprocessor":
         p = cls(list(numeric), list(categorical))
         if numeric:
-            for r in fit_medians(df, numeric).collect():
+            for r in fit_medians(df, numeric, exact=exact_median).collect():
                 p.medians[r["feature"]] = r["median"]
                 p.n_missing_numeric[r["feature"]] = r["n_missing"]
             for r in fit_scaling(df, {c: p.medians.get(c) for c in numeric}).collect():

@@ -126,3 +126,10 @@ def test_pipeline_stages(spark, keyed):
     dense = ReadmissionEncoder().fit(keyed).transform(keyed)
     widths = {len(r["features"]) for r in dense.select("features").collect()}
     assert widths == {2 + 3}
+
+
+def test_approximate_median_is_a_middle_value(spark):
+    df = spark.createDataFrame([(float(v),) for v in range(1, 1002)], "x double")
+    prep = Preprocessor.fit(df, ["x"], [], exact_median=False)
+    assert 496.0 <= prep.medians["x"] <= 506.0
+    assert Preprocessor.fit(df, ["x"], []).medians["x"] == 501.0
