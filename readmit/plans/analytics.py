@@ -218,6 +218,24 @@ def patient_visit_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     return visit_history(encounter_survivors(_raw_encounters(spark, raw_dir)))
 
 
+def rate_by_prior_stays(keyed: DataFrame, history: DataFrame) -> DataFrame:
+    """``prior_stays, n, readmitted, rate``: readmission by the patient's earlier stays.
+
+    Feature rows are joined to :func:`visit_history` on ``encounter_id``; both
+    sides are keyed by it, so the join is one-to-one and cannot be skewed.
+    """
+    joined = keyed.select("encounter_id", "target") \
+        .join(history.select("encounter_id", "prior_stays"), "encounter_id")
+    return rate_by_group(joined, "prior_stays").orderBy("prior_stays")
+
+
+def readmission_rate_by_prior_stays(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Readmission rate by the number of the patient's earlier stays."""
+    raw = clean_plan.read_raw(spark, raw_dir)
+    keyed = feature_plan.build_features(clean_plan.build_clean(raw), keep_ids=True)
+    return rate_by_prior_stays(keyed, visit_history(encounter_survivors(raw.encounters)))
+
+
 def monthly_trend(survivors: DataFrame) -> DataFrame:
     """``month, encounters, readmitted, rate`` per UTC admission month, sorted."""
     label = F.coalesce(F.col("readmitted_label"), F.lit(0))
@@ -351,3 +369,11 @@ long AS ({" UNION ALL ".join(
 SELECT month, feature, count(*)::BIGINT AS n, count(*) FILTER (WHERE value IS NULL)::BIGINT
        AS n_missing, avg(value) AS mean
 FROM long GROUP BY month, feature ORDER BY month, feature"""
+
+READMISSION_RATE_BY_PRIOR_STAYS_SQL = f"""WITH {_F},
+history AS ({PATIENT_VISIT_HISTORY_SQL})
+SELECT h.prior_stays, count(*)::BIGINT AS n,
+       count(*) FILTER (WHERE f.target = 1)::BIGINT AS readmitted,
+       (count(*) FILTER (WHERE f.target = 1))::DOUBLE / count(*) AS rate
+FROM features_keyed f JOIN history h ON h.encounter_id = f.encounter_id
+GROUP BY h.prior_stays ORDER BY h.prior_stays"""
