@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 import zipfile
-import zlib
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from readmit.session import checkpoint_root
 
@@ -48,10 +51,6 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def is_held_out(doc_id: int) -> bool:
-    return zlib.crc32(str(doc_id).encode()) % 5 == 0
-
-
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
     """Text and label of at most ``size`` labelled documents that are not held out.
 
@@ -64,3 +63,23 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int) -
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(size))
     return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
             .join(F.broadcast(chosen), "doc_id"))
+
+
+def add_score(docs: DataFrame, column: str, scorer: Callable[[], Callable[[list[str]], np.ndarray]]) -> DataFrame:
+    """``docs`` with a double ``column`` that a scorer computes from the whole texts.
+
+    ``scorer`` is called once per task and returns the function that scores a list of texts; a NULL
+    text counts as empty. All other columns pass through; one that is already called ``column`` is
+    replaced.
+    """
+    docs = docs.drop(column)
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score = scorer()
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                texts = [t or "" for t in part.column("text").to_pylist()]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(score(texts), pa.float64())], [*part.schema.names, column])
+
+    return docs.mapInArrow(scored, StructType([*docs.schema.fields, StructField(column, DoubleType())]))

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from readmit.llm.components import connected_components, local_roots
@@ -156,6 +156,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4) ->
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
 
 
+def keep_one_of_each(docs: DataFrame, shingle: int = 4, max_distance: int = 4) -> DataFrame:
+    """``docs`` with the document of smallest ``doc_id`` of every near-duplicate group.
+
+    Of rows that repeat both ``doc_id`` and ``text`` one stays. Rows with a NULL ``doc_id`` can't be told
+    apart by a group's decision and stay, but for such repeats.
+    """
+    gone = near_duplicates(docs, shingle, max_distance).where("doc_id != component_id").select("doc_id").distinct()
+    left = docs.join(gone, "doc_id", "left_anti").withColumn("_text_key", F.xxhash64("text"))
+    first = F.row_number().over(Window.partitionBy("doc_id", "_text_key").orderBy("doc_id"))
+    return left.withColumn("_row", first).where("_row = 1").select(*docs.columns)
+
+
 def simhash_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents: four-word shingles, at most four differing bits."""
     prepare(spark)
