@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import os
+import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,34 +19,77 @@ from readmit.llm.corpus import prepare, read_table
 
 #: Pieces that one task packs.
 GROUP = 50_000
-#: White-space-free strings whose ids a worker remembers, and their longest length.
-MEMO, MEMO_BYTES = 400_000, 64
+#: Strings, and words, whose ids a worker remembers.
+MEMO = 700_000
+#: The one letter that lower-casing turns into a letter and a mark.
+DOTTED = "\u0130"
 TOKENIZER_FILE = "word_bpe_49k.json"
 END = b"\0\0\0\0"
 
 
-class _Encoder:
-    """Ids of a text, from remembered ids of its strings between white space.
+class Encoder:
+    """Ids of texts by a word BPE that drops white space, lower-cases, and ends every word with its own token.
 
-    The tokenizer must drop white space and never join strings across it.
+    Ids of strings between white space are remembered, and so are those of the words in them: a text costs
+    little more than looking its strings up. New words are encoded together and told apart by their last tokens.
     """
 
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_str(definition), {}
+        self.tokenizer = Tokenizer.from_str(definition)
+        model = json.loads(definition)
+        vocabulary, suffix = self.tokenizer.get_vocab(), model["model"]["end_of_word_suffix"]
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self.word = regex.compile(model["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.specials = [t["content"].encode() for t in model["added_tokens"]]
+        self.strings: dict[bytes, bytes] = {}
+        self.words: dict[str, bytes] = {}
+
+    def _plain(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _learn_words(self, words: list[str]) -> None:
+        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+        cuts = np.flatnonzero(self.ends[ids]) + 1
+        if len(cuts) != len(words):
+            self.words.update((w, self._plain(w)) for w in words)
+            return
+        data, start = ids.tobytes(), 0
+        for word, end in zip(words, cuts.tolist()):
+            self.words[word] = data[4 * start:4 * end]
+            start = end
 
     def encode(self, text: bytes) -> bytes:
-        words = text.split()
-        new = list({w for w in words if w not in self.known})
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        ids = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, found)}
-        out = b"".join([self.known[w] if w in self.known else ids[w] for w in words])
-        if len(self.known) > MEMO:
-            self.known.clear()
-        self.known.update((w, i) for w, i in ids.items() if len(w) <= MEMO_BYTES)
-        return out
+        if any(s in text for s in self.specials):
+            return self._plain(text.decode("utf-8", "replace"))
+        strings, known = text.lower().split(), self.strings
+        new = {s for s in strings if s not in known}
+        if new:
+            if len(known) > MEMO:
+                known.clear()
+                new = set(strings)
+            if len(self.words) > MEMO:
+                self.words.clear()
+            parts = {}
+            for string in new:
+                decoded = string.decode("utf-8", "replace")
+                # Beyond ASCII, lower-casing and composing may change what a word is.
+                plain = decoded.isascii() or DOTTED not in decoded and unicodedata.is_normalized("NFC", decoded)
+                parts[string] = self.word.findall(decoded) if plain else None
+            if words := list({w for found in parts.values() if found for w in found if w not in self.words}):
+                self._learn_words(words)
+            for string, found in parts.items():
+                known[string] = self._plain(string.decode("utf-8", "replace")) if found is None else b"".join([self.words[w] for w in found])
+        return b"".join([known[s] for s in strings])
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> Encoder:
+    """One encoder per worker process, so that tasks go on from what earlier ones remembered."""
+    return Encoder(definition)
 
 
 def token_pieces(docs: DataFrame, definition: str, capacity: int) -> DataFrame:
@@ -55,7 +102,7 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(shared.value)
+        encoder = _encoder(shared.value)
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
