@@ -36,7 +36,7 @@ def score_table(df: DataFrame, label: str = "actual", score: str = "score",
               F.count_if(F.col(label) == 0).cast("double").alias("neg")))
     probs = [i / buckets for i in range(1, buckets)]
     cut = g.agg(F.percentile_approx("_s", probs, 10000).alias("q")).first()["q"]
-    splits = [float("-inf")] + sorted(set(cut or [])) + [float("inf")]
+    splits = [float("-inf")] + sorted(set(cut or [0.0])) + [float("inf")]
     g = Bucketizer(splits=splits, inputCol="_s", outputCol="_b").transform(g)
     totals = g.groupBy("_b").agg(F.sum("pos").alias("bpos"), F.sum("neg").alias("bneg"))
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)

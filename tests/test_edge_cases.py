@@ -104,3 +104,11 @@ def test_dedup_is_idempotent_and_keeps_null_key(spark, raw_dir):
     twice = clean.dedup_raw(once.withColumn("loaded_at", F.lit(LOADED)), "patients")
     assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()),
                                                                   key=str)
+
+
+def test_ranking_metrics_of_no_rows_are_null(spark):
+    from readmit.operators import ranking
+
+    none = spark.createDataFrame([], "actual int, score double")
+    assert ranking.roc_auc(none).first()["roc_auc"] is None
+    assert ranking.average_precision(none).first()["average_precision"] is None
