@@ -1,10 +1,7 @@
-"""Reading the corpus tables, and shipping this package to Python workers."""
+"""What the corpus operators share: reading tables, labelled samples, and scoring texts."""
 
 from __future__ import annotations
 
-import os
-import tempfile
-import zipfile
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -13,16 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from readmit.session import checkpoint_root
-
-PACKAGE_ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+from readmit.session import checkpoint_root, ship_package
 
 #: A word: a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-_shipped: set[str] = set()
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -33,17 +25,7 @@ def prepare(spark: SparkSession) -> None:
     root = checkpoint_root(spark)
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
-    if context.applicationId in _shipped:
-        return
-    archive = os.path.join(tempfile.mkdtemp(prefix="readmit-code-"), "readmit_package.zip")
-    with zipfile.ZipFile(archive, "w") as out:
-        for folder, _, names in os.walk(os.path.join(PACKAGE_ROOT, "readmit")):
-            for name in names:
-                if name.endswith(".py"):
-                    path = os.path.join(folder, name)
-                    out.write(path, os.path.relpath(path, PACKAGE_ROOT))
-    context.addPyFile(archive)
-    _shipped.add(context.applicationId)
+    ship_package(spark)
 
 
 def held_out(doc_id: Column) -> Column:
