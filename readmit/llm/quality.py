@@ -121,7 +121,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Qua
     adds those of its neighbours, two to each side, wherever it stands. Without labels of both classes
     every text scores the share of good ones.
     """
-    known = labelled_sample(docs, labels, "quality", sample).repartition(8, "doc_id").checkpoint()
+    # Every partition sends one table of vector sums to the driver, so their number is fixed.
+    known = labelled_sample(docs, labels, "quality", sample).repartition(8).checkpoint()
 
     def forms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: Counter = Counter()
