@@ -20,6 +20,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from readmit.session import checkpoint_root
+
 
 def _labelled(df: DataFrame, label: str, score: str) -> DataFrame:
     return df.filter(F.col(label).isin(0, 1) & F.col(score).isNotNull()
@@ -34,6 +36,8 @@ def score_table(df: DataFrame, label: str = "actual", score: str = "score",
          .groupBy(s.alias("_s"))
          .agg(F.count_if(F.col(label) == 1).cast("double").alias("pos"),
               F.count_if(F.col(label) == 0).cast("double").alias("neg")))
+    checkpoint_root(df.sparkSession)
+    g = g.checkpoint()  # read twice below; the rows behind it are computed once
     probs = [i / buckets for i in range(1, buckets)]
     cut = g.agg(F.percentile_approx("_s", probs, 10000).alias("q")).first()["q"]
     splits = [float("-inf")] + sorted(set(cut or [0.0])) + [float("inf")]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from readmit import schemas
 from readmit.functions import derive, text
 from readmit.plans import clean as clean_plan
-from readmit.session import scratch_dir
+from readmit.session import warehouse_dir
 from readmit.sources.files import CSV_WRITE_OPTIONS
 from readmit.sources.tables import publish_table, read_published, read_raw
 
@@ -64,7 +64,7 @@ def build_feature_table(spark: SparkSession, raw_dir: str,
     and exported with a header to ``warehouse``/exports/diabetes_features.
     Returns the feature table as published.
     """
-    warehouse = warehouse or scratch_dir(spark, "warehouse")
+    warehouse = warehouse or warehouse_dir(spark)
     clean = clean_plan.build_clean_dataset(spark, raw_dir, warehouse)
     publish_table(build_features(clean), f"{warehouse}/diabetes_features")
     table = read_published(spark, f"{warehouse}/diabetes_features")

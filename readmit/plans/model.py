@@ -15,7 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +24,7 @@ from readmit.operators import metrics, ranking
 from readmit.operators.encoding import Preprocessor, fit_categories, fit_medians, fit_scaling
 from readmit.operators.mlp import TENSORS, MLPClassifier, MLPModel
 from readmit.operators.split import stratified_split as split_rows
+from readmit.operators.split import with_row_ids
 from readmit.plans import features as feature_plan
 from readmit.session import checkpoint_root, scratch_dir
 from readmit.sources.files import (
@@ -101,10 +102,16 @@ class TrainingRun:
 def fit_run(keyed: DataFrame, target_col: str = "target", test_size: float = 0.2,
             threshold: float = 0.5, fit_on: str = "all", seed: int = 42,
             **mlp_args) -> TrainingRun:
-    """Split, fit encoders, train and score; ``keyed`` must carry ``encounter_id``."""
+    """Split, fit encoders, train and score.
+
+    Rows without an ``encounter_id``, such as those of the exported feature
+    CSV, get one from their values (see :func:`with_row_ids`).
+    """
     if target_col not in keyed.columns:
         raise ValueError(f"target column {target_col!r} not found")
     checkpoint_root(keyed.sparkSession)
+    if "encounter_id" not in keyed.columns:
+        keyed = with_row_ids(keyed)
     numeric, categorical = feature_lists(keyed, target_col)
     base = keyed.checkpoint(eager=True)
     require_binary_target(base, target_col)
@@ -211,26 +218,43 @@ def standard_scale(spark: SparkSession, raw_dir: str) -> DataFrame:
     return fit_scaling(f, {c: medians[c] for c in schemas.NUMERIC_FEATURES})
 
 
+def _modes(counts: DataFrame) -> DataFrame:
+    """``feature, mode``: the most frequent category of each feature, the smallest on a tie."""
+    return (counts.filter(F.col("category").isNotNull()).groupBy("feature")
+            .agg(F.min_by("category", F.struct((-F.col("n")).alias("n"),
+                                               F.col("category"))).alias("mode")))
+
+
 def impute_mode(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Most frequent value (smallest on a tie) and missing count of each categorical feature."""
     counts = fit_categories(feature_plan.keyed_features(spark, raw_dir),
                             schemas.CATEGORICAL_FEATURES)
-    seen = counts.filter(F.col("category").isNotNull())
-    best = (seen.groupBy("feature")
-            .agg(F.min_by("category", F.struct((-F.col("n")).alias("n"),
-                                               F.col("category"))).alias("mode")))
     missing = (counts.groupBy("feature")
                .agg(F.coalesce(F.sum(F.when(F.col("category").isNull(), F.col("n"))),
                                F.lit(0)).cast("bigint").alias("n_missing")))
-    return missing.join(best, "feature", "left").select("feature", "mode", "n_missing")
+    return missing.join(_modes(counts), "feature", "left").select("feature", "mode", "n_missing")
+
+
+def category_slots(counts: DataFrame) -> DataFrame:
+    """``feature, category, slot, n`` from the counts of :func:`fit_categories`.
+
+    Missing values count towards the mode; slots number the categories of a
+    feature from 1 in code-point order. The modes are one row per feature, so
+    they are broadcast.
+    """
+    filled = (counts.join(F.broadcast(_modes(counts)), "feature")
+              .groupBy("feature", F.coalesce("category", "mode").alias("category"))
+              .agg(F.sum("n").cast("bigint").alias("n")))
+    slot = F.row_number().over(Window.partitionBy("feature").orderBy("category"))
+    return filled.select("feature", "category", slot.alias("slot"), "n")
 
 
 def one_hot_encode(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Category vocabulary of each categorical feature after mode filling, with slots."""
-    prep = Preprocessor.fit(feature_plan.keyed_features(spark, raw_dir), [],
+    checkpoint_root(spark)
+    counts = fit_categories(feature_plan.keyed_features(spark, raw_dir),
                             schemas.CATEGORICAL_FEATURES)
-    rows = [(f, cat, slot, n) for (kind, f, cat, slot, _, n) in prep.rows() if kind == "category"]
-    return spark.createDataFrame(rows, "feature string, category string, slot int, n bigint")
+    return category_slots(counts.checkpoint(eager=True))
 
 
 def assemble_features(spark: SparkSession, raw_dir: str) -> DataFrame:

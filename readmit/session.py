@@ -72,6 +72,11 @@ def ship_package(spark: SparkSession) -> None:
     _shipped.add(context.applicationId)
 
 
+def warehouse_dir(spark: SparkSession) -> str:
+    """Where jobs publish their tables unless told otherwise; the same folder in every run."""
+    return f"{checkpoint_root(spark)}/warehouse"
+
+
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"

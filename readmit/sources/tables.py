@@ -8,15 +8,22 @@ Published tables are written as immutable versions under the target folder.
 A version becomes visible only after its write job has committed, through a
 small marker file, so readers of the target see either the previous complete
 table or the new complete one and a stopped run leaves nothing visible.
+
+Tables that loads are merged into are kept in buckets by a hash of their key.
+An update writes only the buckets that its rows fall into; a small file in the
+new version says which version holds each of the others.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from readmit import schemas
@@ -174,18 +181,87 @@ def current_tag(spark: SparkSession, target: str) -> str | None:
 
 def read_published(spark: SparkSession, target: str, fmt: str = "parquet",
                    options: dict[str, str] | None = None) -> DataFrame:
-    """Read the current version of a table written by :func:`publish_table`."""
+    """Read the current version of a table written by :func:`publish_table` or :func:`update_buckets`."""
     path = current_version(spark, target)
     if path is None:
         raise FileNotFoundError(f"no published version under {target}")
+    index = _read_index(spark, path)
+    if index is not None:
+        return _read_buckets(spark, target, index, index["buckets"])
     return spark.read.format(fmt).options(**(options or {})).load(path)
 
 
-def replace_table(df: DataFrame, target: str) -> DataFrame:
+# -- tables in key buckets ----------------------------------------------------------
+
+#: Buckets of a new table. An update rewrites whole buckets, so choose as many as make one a few GB.
+BUCKETS = 32
+_INDEX = "_buckets.json"
+
+
+def _read_index(spark: SparkSession, path: str) -> dict | None:
+    fs, index, jvm = _fs(spark, f"{path}/{_INDEX}")
+    if not fs.exists(index):
+        return None
+    stream = fs.open(index)
+    try:
+        return json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def _read_buckets(spark: SparkSession, target: str, index: dict, wanted) -> DataFrame:
+    schema = T.StructType.fromJson(index["schema"])
+    paths = [f"{target.rstrip('/')}/{_DATA}/{index['buckets'][b]}" for b in wanted if b in index["buckets"]]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def update_buckets(spark: SparkSession, target: str, new: DataFrame, keys: list[str],
+                   merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+                   tag: str | None = None, buckets: int = BUCKETS) -> DataFrame:
+    """Merge ``new`` into the table at ``target`` and return the new current table.
+
+    ``merge(old, new)`` gets the current rows of the buckets that ``new`` falls
+    into (None for a new table) and returns what these buckets hold from now
+    on. It may only change rows whose ``keys`` stand in ``new``. Without rows
+    in ``new`` an existing table stays as it is. ``buckets`` counts for a new
+    table only.
+    """
+    path = current_version(spark, target)
+    index = _read_index(spark, path) if path else None
+    count = index["count"] if index else buckets
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(count)).cast("int")
+    touched = sorted(r[0] for r in new.select(bucket.alias("b")).distinct().collect())
+    if path and not touched:
+        return read_published(spark, target)
+    if path and index is None:  # a table published whole so far: all its rows move into buckets
+        old, kept = read_published(spark, target), {}
+    else:
+        old = _read_buckets(spark, target, index, [str(b) for b in touched]) if index else None
+        kept = {b: p for b, p in index["buckets"].items() if int(b) not in touched} if index else {}
+    merged = merge(old, new)
+    version, data_path = begin_version(target, tag)
+    merged.withColumn("_bucket", bucket).repartition("_bucket").write.partitionBy("_bucket").parquet(data_path)
+    fs, folder, jvm = _fs(spark, data_path)
+    names = [s.getPath().getName() for s in fs.listStatus(folder)]
+    written = {n.split("=")[1]: f"{version}/{n}" for n in names if n.startswith("_bucket=")}
+    out = fs.create(jvm.org.apache.hadoop.fs.Path(folder, _INDEX), False)
+    try:
+        out.write(bytearray(json.dumps({"count": count, "schema": merged.schema.jsonValue(),
+                                        "buckets": kept | written}).encode()))
+    finally:
+        out.close()
+    commit_version(spark, target, version)
+    return read_published(spark, target)
+
+
+def replace_table(df: DataFrame, target: str, name: str | None = None) -> DataFrame:
     """Publish ``df`` over whatever ``target`` held and return the table as read back.
 
     The target then holds exactly the new rows with the new schema; writing
-    the same result twice gives the same table.
+    the same result twice gives the same table. With ``name``, the catalog view
+    of that name shows the new rows from then on, to any reader of the catalog.
     """
-    publish_table(df, target)
+    path = publish_table(df, target)
+    if name:
+        df.sparkSession.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
     return read_published(df.sparkSession, target)

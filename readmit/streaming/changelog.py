@@ -1,7 +1,7 @@
 """Latest version per key kept in Spark's state store, emitted as a change log.
 
-The merge-based jobs in :mod:`readmit.streaming.jobs` republish whole tables
-on every micro-batch. Here the state store holds the current row of every
+The merge-based jobs in :mod:`readmit.streaming.jobs` rewrite the buckets that
+a micro-batch touches. Here the state store holds the current row of every
 key, so a micro-batch costs work in proportion to its own rows:
 
 1. a streaming aggregation keeps, per key, ``min_by`` of the row over an order
@@ -17,15 +17,13 @@ log into a table.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from readmit.operators.merge import key_present, latest_per_key
-from readmit.sources.tables import publish_table, published_children, read_published
+from readmit.sources.tables import current_version, publish_table, published_children
 
 
 def _rank_columns(df: DataFrame, keys: list[str], load_time: str) -> list:
@@ -86,9 +84,9 @@ def start_changelog(stream: DataFrame, keys: list[str], log_path: str, checkpoin
 
 
 def read_log(spark, log_path: str) -> DataFrame:
-    """Every published micro-batch folder under ``log_path``, unioned."""
-    parts = [read_published(spark, p) for p in published_children(spark, log_path, "batch-")]
-    return reduce(DataFrame.unionByName, parts)
+    """The rows of every published micro-batch under ``log_path``, in one scan."""
+    batches = published_children(spark, log_path, "batch-")
+    return spark.read.parquet(*(current_version(spark, b) for b in batches))
 
 
 def current_from_log(log: DataFrame, keys: list[str], load_time: str = "loaded_at") -> DataFrame:

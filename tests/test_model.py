@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from readmit.operators import mlp
-from readmit.operators.encoding import Preprocessor
+from readmit.operators.encoding import Preprocessor, fit_categories
+from readmit.operators.split import with_row_ids
 from readmit.plans import model
+from readmit.sources import files
 
 
 def _batch(rng, n=12, n_num=4, dim=10):
@@ -133,3 +135,28 @@ def test_approximate_median_is_a_middle_value(spark):
     prep = Preprocessor.fit(df, ["x"], [], exact_median=False)
     assert 496.0 <= prep.medians["x"] <= 506.0
     assert Preprocessor.fit(df, ["x"], []).medians["x"] == 501.0
+
+
+def test_training_from_an_exported_csv_without_ids(spark, keyed, tmp_folder):
+    files.write_csv(keyed.drop("encounter_id", "patient_nbr"), f"{tmp_folder}/features")
+    run = model.fit_run(files.read_csv(spark, f"{tmp_folder}/features"), epochs=1, shards=2)
+    assert (run.summary["n_train"], run.summary["n_test"]) == (480, 120)
+
+
+def test_row_ids_tell_copies_apart(spark):
+    df = spark.createDataFrame([(1, "a")] * 25 + [(None, "b"), (None, "b"), (2, None)], "x int, y string")
+    ids = sorted(map(tuple, with_row_ids(df, block=10).collect()), key=str)
+    assert len({r[0] for r in ids}) == 28 and sum(r[1:] == (1, "a") for r in ids) == 25
+    assert ids == sorted(map(tuple, with_row_ids(df.repartition(5), block=7).collect()), key=str)
+
+
+def test_category_slots_match_the_encoder(spark):
+    df = spark.createDataFrame([("b",), ("a",), ("b",), (None,), ("\u00e9",)], "c string")
+    want = [(f, c, slot, n) for kind, f, c, slot, _, n in Preprocessor.fit(df, [], ["c"]).rows() if kind == "category"]
+    assert sorted(map(tuple, model.category_slots(fit_categories(df, ["c"])).collect())) == sorted(want)
+
+
+def test_blocks_keep_rows_in_order():
+    frames = [mlp.pd.DataFrame({"x": range(a, b)}) for a, b in ((0, 5), (5, 5), (5, 12))]
+    cut = [list(b["x"]) for b in mlp.blocks(iter(frames), 4)]
+    assert cut == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9, 10, 11]]

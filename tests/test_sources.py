@@ -38,6 +38,13 @@ def test_publish_replaces_and_ignores_uncommitted(spark, tmp_folder):
     assert out.columns == ["x"]
 
 
+def test_replaced_table_is_readable_by_name(spark, tmp_folder):
+    for df in (spark.range(5), spark.range(3).selectExpr("id * 2 AS x")):
+        tables.replace_table(df, f"{tmp_folder}/t", name="replaced_numbers")
+    now = spark.table("replaced_numbers")
+    assert now.columns == ["x"] and sorted(r["x"] for r in now.collect()) == [0, 2, 4]
+
+
 def test_version_tags(spark, tmp_folder):
     target = f"{tmp_folder}/t"
     tables.publish_table(spark.range(1), target, tag="b000000000007")
