@@ -189,10 +189,14 @@ def _teaching_pages(pages: list[str], rng: np.random.Generator) -> Iterator[str]
 def fit_extractor(pages: DataFrame, sample: int = SAMPLE) -> BoostedTrees:
     """Train on at most ``sample`` pages that mark their article themselves.
 
-    The pages with the smallest hashes are taken. Without any, a built-in page teaches what markup means.
+    The pages with the smallest hashes are taken: hashes are ranked first, and only the chosen pages are
+    fetched. Without any, a built-in page teaches what markup means.
     """
-    chosen = [r["html"] for r in pages.select("html").where(F.col("html").rlike("(?i)<(article|main)\\b") & (F.length("html") <= SAMPLE_CHARS))
-              .orderBy(F.xxhash64("html")).limit(sample).collect()]
+    fit = (pages.select("html").where(F.col("html").rlike("(?i)<(article|main)\\b") & (F.length("html") <= SAMPLE_CHARS))
+           .withColumn("hash", F.xxhash64("html")))
+    hashes = [r["hash"] for r in fit.select("hash").distinct().orderBy("hash").limit(sample).collect()]
+    fetched = fit.where(F.col("hash").isin(hashes)).dropDuplicates(["hash"]).collect() if hashes else []
+    chosen = [r["html"] for r in sorted(fetched, key=lambda r: r["hash"])]
     sentence = "<p>A sentence of the article, long enough to read. Another one follows it.</p>"
     chosen = chosen or [f"<body><nav><ul><li><a>Menu</a></li></ul></nav><article><h1>Title</h1>{sentence * k}</article><footer>Imprint</footer></body>"
                         for k in range(1, 30)]
