@@ -236,6 +236,37 @@ def readmission_rate_by_prior_stays(spark: SparkSession, raw_dir: str) -> DataFr
     return rate_by_prior_stays(keyed, visit_history(encounter_survivors(raw.encounters)))
 
 
+def diagnosis_group_pairs(diagnoses: DataFrame, encounters: DataFrame) -> DataFrame:
+    """Pairs of diagnosis groups found on one encounter, with their readmission rate and lift.
+
+    Both tables hold one row per key. An encounter has as many groups as diagnosis positions at
+    most, so its pairs are few. The row of the NULL group counts all encounters.
+    """
+    grouped = (diagnoses.filter(F.col("encounter_id").isNotNull() & F.col("diag_code").isNotNull())
+               .groupBy("encounter_id")
+               .agg(F.collect_set(F.substring("diag_code", 1, 3)).alias("groups"))
+               .join(encounters.select("encounter_id", "readmitted_label"), "encounter_id"))
+    n = F.count(F.lit(1)).cast("bigint")
+    single = (grouped.select(F.explode(F.array_append("groups", F.lit(None))).alias("grp"))
+              .groupBy("grp").agg(n.alias("n"))
+              .withColumn("total", F.max(F.when(F.col("grp").isNull(), F.col("n"))).over(Window.partitionBy())))
+    pairs = (grouped.withColumn("group_a", F.explode("groups"))
+             .withColumn("group_b", F.explode(F.filter("groups", lambda g: g > F.col("group_a"))))
+             .groupBy("group_a", "group_b")
+             .agg(n.alias("encounters"), F.count_if(F.col("readmitted_label") == 1).cast("bigint").alias("readmitted")))
+    a = single.select(F.col("grp").alias("group_a"), F.col("n").cast("double").alias("n_a"), "total")
+    b = single.select(F.col("grp").alias("group_b"), F.col("n").alias("n_b"))
+    return pairs.join(a, "group_a").join(b, "group_b").select(
+        "group_a", "group_b", "encounters", "readmitted", _rate(F.col("readmitted"), F.col("encounters")).alias("rate"),
+        (F.col("encounters").cast("double") * F.col("total") / (F.col("n_a") * F.col("n_b"))).alias("lift"))
+
+
+def comorbidity_pairs(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Diagnosis groups that occur together, how much more often than by chance, and readmission."""
+    return diagnosis_group_pairs(clean_plan.dedup_diagnoses(spark, raw_dir),
+                                 clean_plan.clean_encounters(spark, raw_dir))
+
+
 def monthly_trend(survivors: DataFrame) -> DataFrame:
     """``month, encounters, readmitted, rate`` per UTC admission month, sorted."""
     label = F.coalesce(F.col("readmitted_label"), F.lit(0))
@@ -377,3 +408,17 @@ SELECT h.prior_stays, count(*)::BIGINT AS n,
        (count(*) FILTER (WHERE f.target = 1))::DOUBLE / count(*) AS rate
 FROM features_keyed f JOIN history h ON h.encounter_id = f.encounter_id
 GROUP BY h.prior_stays ORDER BY h.prior_stays"""
+
+COMORBIDITY_PAIRS_SQL = f"""
+WITH d AS ({clean_plan.DEDUP_DIAGNOSES_SQL}), e AS ({clean_plan.CLEAN_ENCOUNTERS_SQL}),
+g AS (SELECT DISTINCT e.encounter_id, e.readmitted_label, substring(d.diag_code, 1, 3) AS grp
+      FROM d JOIN e ON d.encounter_id = e.encounter_id WHERE d.diag_code IS NOT NULL),
+s AS (SELECT grp, count(*) AS n FROM g GROUP BY grp)
+SELECT x.grp AS group_a, y.grp AS group_b, count(*) AS encounters,
+       count(*) FILTER (WHERE x.readmitted_label = 1) AS readmitted,
+       count(*) FILTER (WHERE x.readmitted_label = 1) / count(*)::DOUBLE AS rate,
+       count(*)::DOUBLE * (SELECT count(DISTINCT encounter_id) FROM g)
+         / ((SELECT n FROM s WHERE s.grp = x.grp)::DOUBLE * (SELECT n FROM s WHERE s.grp = y.grp)) AS lift
+FROM g x JOIN g y ON x.encounter_id = y.encounter_id AND x.grp < y.grp
+GROUP BY x.grp, y.grp
+"""
