@@ -101,6 +101,24 @@ def test_lines_keep_one_of_each_group(spark, empty):
     assert got == {1: f"{line}\n{other}\nshort", 2: "short", 3: "", 4: None, 5: "", 6: ""}
 
 
+def jaccard(a: str, b: str) -> float:
+    one, two = ({t[k:k + 5] for k in range(len(t) - 4)} for t in (a, b))
+    return len(one & two) / len(one | two)
+
+
+@pytest.mark.parametrize("pairwise", [2, 256])
+def test_near_copies_among_lines_of_one_frame_are_found(spark, empty, monkeypatch, pairwise):
+    """All lines share most of their text; only two at a time are similar."""
+    monkeypatch.setattr(line_dedup, "PAIRWISE", pairwise)
+    rng = random.Random(4)
+    start, end = words(rng, 14), words(rng, 14)
+    lines = [f"{start} {words(rng, 10)} {end}" for _ in range(200)]
+    assert max(jaccard(a, b) for a in lines[:40] for b in lines if a != b) < 0.8
+    table = spark.createDataFrame(list(enumerate(lines + [line + "z" for line in lines])), "doc_id bigint, text string")
+    left = {r["doc_id"] for r in line_dedup.remove_repeated_lines(table).where("text != ''").collect()}
+    assert left == set(range(200))
+
+
 def test_mix_reaches_targets_and_reruns_agree(docs, rows):
     got = [r.asDict() for r in mixing.mix_sources(docs).collect()]
     again = [r.asDict() for r in mixing.mix_sources(docs.repartition(5)).collect()]
