@@ -101,6 +101,16 @@ def test_lines_keep_one_of_each_group(spark, empty):
     assert got == {1: f"{line}\n{other}\nshort", 2: "short", 3: "", 4: None, 5: "", 6: ""}
 
 
+def test_one_letter_edits_in_short_lines_are_found(spark, empty):
+    rng = random.Random(3)
+    lines = [words(rng, rng.randint(10, 17)) for _ in range(60)]
+    edited = [line[:at] + "z" + line[at + 1:] for line in lines for at in [rng.randrange(5, len(line) - 5)]]
+    table = spark.createDataFrame(list(enumerate(lines + edited)), "doc_id bigint, text string")
+    left = [r["doc_id"] for r in line_dedup.remove_repeated_lines(table).where("text != ''").collect()]
+    alike = sum(jaccard(a, b) >= 0.8 for a, b in zip(lines, edited))
+    assert alike >= 55 and len(left) == 120 - alike
+
+
 def jaccard(a: str, b: str) -> float:
     one, two = ({t[k:k + 5] for k in range(len(t) - 4)} for t in (a, b))
     return len(one & two) / len(one | two)
