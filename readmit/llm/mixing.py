@@ -109,7 +109,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     sized = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
                         F.xxhash64("text").alias("text_key")).checkpoint()
     targets = source_targets(sized, weights, share, most)
-    due = F.coalesce(F.least(F.col("target") / F.col("source_size"), F.lit(float(most))), F.lit(1.0))
+    due = F.coalesce(F.least(F.try_divide("target", "source_size"), F.lit(float(most))), F.lit(1.0))
     open_ = (_with_source(sized, targets).withColumn("due", due).withColumn("whole", F.floor("due"))
              .withColumn("chance", F.col("due") - F.col("whole")).withColumn("order", F.xxhash64("doc_id", "text_key"))
              .withColumn("n_open", F.col("n_docs")).drop("due"))

@@ -140,6 +140,12 @@ def test_mix_reaches_targets_and_reruns_agree(docs, rows):
     assert sum({(r["source_size"], r["target"]): r["target"] for r in got}.values()) == pytest.approx(1.5 * total)
 
 
+def test_mix_with_a_source_without_words(spark, empty):
+    table = spark.createDataFrame([(1, "one two three", "a"), (2, None, "b"), (3, "", "b"), (4, "  ", "b")], "doc_id bigint, text string, source string")
+    got = {r["doc_id"]: (r["source_size"], r["taken"]) for r in mixing.mix_sources(table).collect()}
+    assert got.keys() == {1, 2, 3, 4} and got[1][1] > 0 and got[2] == got[3] == got[4] == (0, 0)
+
+
 def test_flight_keeps_both_totals():
     rng = np.random.default_rng(0)
     size = rng.integers(1, 500, 3000).astype(float)
