@@ -98,7 +98,13 @@ def test_lines_keep_one_of_each_group(spark, empty):
     table = spark.createDataFrame([(1, f"{line}\n{other}\nshort", 9), (2, f"{edited}\nshort", 9), (3, line, 9), (4, None, 9), (5, "", 9),
                                    (6, f"{other}\n{other}", 9)], "doc_id bigint, text string, positions int")
     got = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(table).collect()}
-    assert got == {1: f"{line}\n{other}\nshort", 2: "short", 3: "", 4: None, 5: "", 6: ""}
+    assert got == {1: f"{line}\n{other}\nshort", 2: "", 3: "", 4: None, 5: "", 6: ""}
+
+
+def test_short_lines_go_only_if_equal(spark, empty):
+    table = spark.createDataFrame([(1, "Les.\n\nLes,"), (2, "Les.\n\n}"), (3, "}\nles.")], "doc_id bigint, text string")
+    got = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(table).collect()}
+    assert got == {1: "Les.\n\nLes,", 2: "\n}", 3: "les."}
 
 
 def test_one_letter_edits_in_short_lines_are_found(spark, empty):
