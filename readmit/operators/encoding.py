@@ -6,15 +6,15 @@ Categorical features are filled with their most frequent value (the smallest
 in code-point order on a tie) and one-hot encoded over every category seen in
 fitting, sorted by code point; a value not seen encodes as all zeros.
 
-Fitting never brings rows to the driver. The feature columns are unpivoted to
-``(feature, value)`` rows and grouped by feature (numeric) or by feature and
-value (categorical), so each statistic is computed by its own task after
-partial aggregation. Only the fitted statistics, one row per feature or
-category, are collected.
+Fitting never brings rows or categories to the driver. The feature columns are
+unpivoted to ``(feature, value)`` rows and counted by value. Medians and the slots
+of the categories come from sorting these counts over the whole cluster, so no
+task holds all values of a feature. What is collected is one row of statistics
+per feature.
 
 Applying the fit stays in the JVM: imputation and scaling are column
-expressions, and the category index comes from a ``StringIndexerModel``
-built from the fitted vocabularies. Two layouts are offered: a compact one
+expressions, and each categorical value finds its slot by a join with the table
+of slots, which is broadcast only while it is small. Two layouts are offered: a compact one
 for the network (15 scaled numbers plus one global slot per categorical
 feature, -1 for unseen) and the dense assembled vector.
 """
@@ -23,11 +23,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from readmit.operators.order import cut_ranges, number_within
+from readmit.session import checkpoint_root
+
+#: Bytes of categories up to which their slots are broadcast.
+BROADCAST_BYTES = 32 << 20
+
 
 def _stack(df: DataFrame, cols: list[str], value_type: str) -> DataFrame:
     """Unpivot ``cols`` to rows ``(feature, value)``."""
@@ -40,18 +45,28 @@ def fit_medians(df: DataFrame, cols: list[str], exact: bool = True,
                 accuracy: int = 100_000) -> DataFrame:
     """``feature, median, n_missing`` per numeric column; NaN counts as missing.
 
-    The exact median is the mean of the two middle values for an even count;
-    its aggregation state holds each distinct value once, which suits counts,
-    flags and ratios of counts. For columns with very many distinct values,
-    ``exact=False`` uses a quantile summary instead (rank error at most
-    ``1 / accuracy`` of the rows, the value returned being one that occurs).
+    The exact median is the mean of the two middle values for an even count. Values are counted
+    first; then only the range of values that holds the middle is looked into. ``exact=False``
+    uses a quantile summary in a single pass instead (rank error at most ``1 / accuracy`` of the
+    rows, the value returned being one that occurs).
     """
     stacked = _stack(df, cols, "double")
     value = F.when(~F.isnan("value"), F.col("value"))
-    median = F.median(value) if exact else F.percentile_approx(value, 0.5, accuracy)
-    return (stacked.groupBy("feature")
-            .agg(median.cast("double").alias("median"),
-                 F.count_if(value.isNull()).cast("bigint").alias("n_missing")))
+    if not exact:
+        return (stacked.groupBy("feature")
+                .agg(F.percentile_approx(value, 0.5, accuracy).alias("median"),
+                     F.count_if(value.isNull()).cast("bigint").alias("n_missing")))
+    checkpoint_root(df.sparkSession)
+    counts = stacked.groupBy("feature", value.alias("value")).agg(F.count("*").alias("n")).checkpoint()
+    missing = counts.groupBy("feature").agg(F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("n_missing"))
+    ranges, sums = cut_ranges(counts.where("value is not null"), "feature", "value", "n")
+    totals = sums.groupBy("feature").agg(F.sum("_sum").alias("_all"))
+    low, high = F.floor((F.col("_all") - 1) / 2), F.floor(F.col("_all") / 2)
+    middle = sums.join(totals, "feature").where((F.col("_before") <= high) & (F.col("_before") + F.col("_sum") > low))
+    holds = lambda rank: F.max(F.when((F.col("_before") <= rank) & (F.col("_before") + F.col("n") > rank), F.col("value")))
+    medians = (number_within(ranges, middle, "feature", "value", "n").groupBy("feature")
+               .agg((holds(low) * 0.5 + holds(high) * 0.5).alias("median")))
+    return missing.join(medians, "feature", "left").select("feature", "median", "n_missing")
 
 
 def fit_scaling(df: DataFrame, medians: dict[str, float | None]) -> DataFrame:
@@ -71,6 +86,27 @@ def fit_categories(df: DataFrame, cols: list[str]) -> DataFrame:
             .withColumnRenamed("value", "category"))
 
 
+def fit_modes(counts: DataFrame) -> DataFrame:
+    """``feature, mode``: the most frequent category of each feature, the smallest on a tie."""
+    return (counts.filter(F.col("category").isNotNull()).groupBy("feature")
+            .agg(F.min_by("category", F.struct((-F.col("n")).alias("n"),
+                                               F.col("category"))).alias("mode")))
+
+
+def category_slots(counts: DataFrame) -> DataFrame:
+    """``feature, category, slot, n`` from the counts of :func:`fit_categories`.
+
+    Missing values count towards the mode; slots number the categories of a
+    feature from 1 in code-point order. The modes are one row per feature, so
+    they are broadcast.
+    """
+    filled = (counts.join(F.broadcast(fit_modes(counts)), "feature")
+              .groupBy("feature", F.coalesce("category", "mode").alias("category"))
+              .agg(F.sum("n").cast("bigint").alias("n")))
+    numbered = number_within(*cut_ranges(filled, "feature", "category"), "feature", "category")
+    return numbered.select("feature", "category", (F.col("_before") + 1).cast("int").alias("slot"), "n")
+
+
 def _filled(c: str, median: float | None) -> Column:
     v = F.col(c).cast("double")
     v = F.when(~F.isnan(v), v)
@@ -91,7 +127,10 @@ def one_hot_block(idx: Column, width: int) -> Column:
 
 @dataclass
 class Preprocessor:
-    """Fitted statistics of the encoder, small enough to hold on the driver."""
+    """A fitted encoder: statistics of each feature, and the table of category slots.
+
+    ``slots`` (``feature, category, slot, n``) stays on the cluster, whatever its size.
+    """
 
     numeric: list[str]
     categorical: list[str]
@@ -101,14 +140,16 @@ class Preprocessor:
     scales: dict[str, float] = field(default_factory=dict)
     modes: dict[str, str | None] = field(default_factory=dict)
     n_missing_categorical: dict[str, int] = field(default_factory=dict)
-    vocab: dict[str, list[str]] = field(default_factory=dict)
-    vocab_counts: dict[str, list[int]] = field(default_factory=dict)
+    slot_counts: dict[str, int] = field(default_factory=dict)
+    slots: DataFrame | None = None
+    slot_bytes: int = 0
 
     # -- fitting ----------------------------------------------------------------
 
     @classmethod
     def fit(cls, df: DataFrame, numeric: list[str], categorical: list[str],
             exact_median: bool = True) -> "Preprocessor":
+        checkpoint_root(df.sparkSession)
         p = cls(list(numeric), list(categorical))
         if numeric:
             for r in fit_medians(df, numeric, exact=exact_median).collect():
@@ -117,27 +158,24 @@ class Preprocessor:
             for r in fit_scaling(df, {c: p.medians.get(c) for c in numeric}).collect():
                 p.means[r["feature"]] = r["mean"]
                 p.scales[r["feature"]] = r["scale"]
-        counts: dict[str, dict[str | None, int]] = {c: {} for c in categorical}
         if categorical:
-            for r in fit_categories(df, categorical).collect():
-                counts[r["feature"]][r["category"]] = r["n"]
-        for c in categorical:
-            seen = {k: v for k, v in counts[c].items() if k is not None}
-            missing = counts[c].get(None, 0)
-            mode = min(seen, key=lambda k: (-seen[k], k)) if seen else None
-            p.modes[c] = mode
-            p.n_missing_categorical[c] = missing
-            if mode is not None:
-                seen[mode] += missing
-            p.vocab[c] = sorted(seen)
-            p.vocab_counts[c] = [seen[k] for k in p.vocab[c]]
+            counts = fit_categories(df, categorical).checkpoint()
+            missing = F.sum(F.when(F.col("category").isNull(), F.col("n")).otherwise(0)).alias("n_missing")
+            for r in counts.groupBy("feature").agg(missing).join(fit_modes(counts), "feature", "left").collect():
+                p.modes[r["feature"]], p.n_missing_categorical[r["feature"]] = r["mode"], r["n_missing"]
+            p._hold(category_slots(counts).checkpoint())
         return p
 
+    def _hold(self, slots: DataFrame) -> None:
+        sizes = slots.groupBy("feature").agg(F.count("*").alias("n"), F.sum(F.octet_length("category") + 32).alias("bytes")).collect()
+        self.slots, self.slot_counts = slots, {r["feature"]: r["n"] for r in sizes}
+        self.slot_bytes = sum(r["bytes"] for r in sizes)
+
     # -- shape ------------------------------------------------------------------
 
     @property
     def widths(self) -> list[int]:
-        return [len(self.vocab[c]) for c in self.categorical]
+        return [self.slot_counts.get(c, 0) for c in self.categorical]
 
     @property
     def offsets(self) -> list[int]:
@@ -158,26 +196,23 @@ class Preprocessor:
                  / F.lit(self.scales.get(c) or 1.0)).alias(f"_num_{c}") for c in self.numeric]
 
     def _indexed(self, df: DataFrame) -> DataFrame:
-        filled = df.select("*", *(F.coalesce(F.col(c).cast("string"), F.lit(self.modes[c]))
-                                  .alias(f"_cat_{c}") for c in self.categorical))
-        indexer = StringIndexerModel.from_arrays_of_labels(
-            [self.vocab[c] or [""] for c in self.categorical],
-            inputCols=[f"_cat_{c}" for c in self.categorical],
-            outputCols=[f"_idx_{c}" for c in self.categorical],
-            handleInvalid="keep")
-        return indexer.transform(filled)
+        """``df`` with the slot of each categorical feature from 0 on (``_idx_``), NULL if not seen in fitting."""
+        for c in self.categorical:
+            own = self.slots.where(F.col("feature") == c).select(F.col("category").alias(f"_cat_{c}"), (F.col("slot") - 1).alias(f"_idx_{c}"))
+            value = F.coalesce(F.col(c).cast("string"), F.lit(self.modes.get(c)))
+            df = df.withColumn(f"_cat_{c}", value).join(F.broadcast(own) if self.slot_bytes <= BROADCAST_BYTES else own, f"_cat_{c}", "left")
+        return df
 
     def compact(self, df: DataFrame, keep: list[str]) -> DataFrame:
         """``keep`` columns plus ``num`` (scaled numbers) and ``cat`` (global slots, -1 unseen)."""
         indexed = self._indexed(df.select(*keep, *self.numeric, *self.categorical))
         slots = []
-        for c, off, width in zip(self.categorical, self.offsets, self.widths):
-            idx = F.col(f"_idx_{c}").cast("int")
-            slots.append(F.when(idx < F.lit(width), idx + F.lit(off)).otherwise(F.lit(-1)))
+        for c, off in zip(self.categorical, self.offsets):
+            slots.append(F.coalesce(F.col(f"_idx_{c}") + F.lit(off), F.lit(-1)))
         return indexed.select(
             *keep,
             F.array(*self.numeric_columns()).cast("array<float>").alias("num"),
-            F.array(*slots).alias("cat"),
+            F.array(*slots).cast("array<int>").alias("cat"),
         )
 
     def assemble(self, df: DataFrame, keep: list[str]) -> DataFrame:
@@ -192,55 +227,40 @@ class Preprocessor:
             if width == 0:
                 blocks.append(F.array().cast("array<double>"))
                 continue
-            blocks.append(one_hot_block(F.col(f"_idx_{c}").cast("int"), width))
+            blocks.append(one_hot_block(F.coalesce(f"_idx_{c}", F.lit(-1)), width))
         return indexed.select(*keep, F.concat(*blocks).alias("features"))
 
-    # -- reports and persistence ------------------------------------------------
-
-    def rows(self) -> list[tuple]:
-        """Fitted state as ``(kind, feature, category, slot, value, count)`` rows."""
-        out = []
-        for c in self.numeric:
-            out.append(("numeric", c, None, None, self.medians.get(c), self.n_missing_numeric.get(c)))
-            out.append(("mean", c, None, None, self.means.get(c), None))
-            out.append(("scale", c, None, None, self.scales.get(c), None))
-        for c in self.categorical:
-            out.append(("mode", c, self.modes.get(c), None, None, self.n_missing_categorical.get(c)))
-            for slot, (cat, n) in enumerate(zip(self.vocab[c], self.vocab_counts[c]), start=1):
-                out.append(("category", c, cat, slot, None, n))
-        return out
-
-    SCHEMA = T.StructType([
-        T.StructField("kind", T.StringType()), T.StructField("feature", T.StringType()),
-        T.StructField("category", T.StringType()), T.StructField("slot", T.IntegerType()),
-        T.StructField("value", T.DoubleType()), T.StructField("count", T.LongType()),
-        T.StructField("order", T.IntegerType()),
-    ])
+    # -- persistence ------------------------------------------------------------
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        rows = [(*r, i) for i, r in enumerate(self.rows())]
-        return spark.createDataFrame(rows, self.SCHEMA)
+        """Fitted state as ``kind, feature, category, slot, value, count`` rows; ``slot`` orders the features."""
+        rows = []
+        for i, c in enumerate(self.numeric):
+            rows.append(("numeric", c, None, i, self.medians.get(c), self.n_missing_numeric.get(c)))
+            rows.append(("mean", c, None, i, self.means.get(c), None))
+            rows.append(("scale", c, None, i, self.scales.get(c), None))
+        for i, c in enumerate(self.categorical):
+            rows.append(("mode", c, self.modes.get(c), i, None, self.n_missing_categorical.get(c)))
+        stats = spark.createDataFrame(rows, "kind string, feature string, category string, slot int, value double, count bigint")
+        if self.slots is None:
+            return stats
+        return stats.unionByName(self.slots.select(F.lit("category").alias("kind"), "feature", "category", "slot",
+                                                   F.lit(None).cast("double").alias("value"), F.col("n").alias("count")))
 
     @classmethod
     def from_frame(cls, df: DataFrame) -> "Preprocessor":
-        rows = sorted(df.collect(), key=lambda r: r["order"])
-        numeric = [r["feature"] for r in rows if r["kind"] == "numeric"]
-        categorical = [r["feature"] for r in rows if r["kind"] == "mode"]
-        p = cls(numeric, categorical)
+        rows = sorted(df.where("kind != 'category'").collect(), key=lambda r: r["slot"])
+        p = cls([r["feature"] for r in rows if r["kind"] == "numeric"], [r["feature"] for r in rows if r["kind"] == "mode"])
         for r in rows:
             f = r["feature"]
             if r["kind"] == "numeric":
-                p.medians[f] = r["value"]
-                p.n_missing_numeric[f] = r["count"]
+                p.medians[f], p.n_missing_numeric[f] = r["value"], r["count"]
             elif r["kind"] == "mean":
                 p.means[f] = r["value"]
             elif r["kind"] == "scale":
                 p.scales[f] = r["value"]
-            elif r["kind"] == "mode":
-                p.modes[f] = r["category"]
-                p.n_missing_categorical[f] = r["count"]
-                p.vocab[f], p.vocab_counts[f] = [], []
             else:
-                p.vocab[f].append(r["category"])
-                p.vocab_counts[f].append(r["count"])
+                p.modes[f], p.n_missing_categorical[f] = r["category"], r["count"]
+        if p.categorical:
+            p._hold(df.where("kind = 'category'").select("feature", "category", "slot", F.col("count").alias("n")))
         return p

@@ -15,13 +15,20 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from readmit import schemas
 from readmit.operators import metrics, ranking
-from readmit.operators.encoding import Preprocessor, fit_categories, fit_medians, fit_scaling
+from readmit.operators.encoding import (
+    Preprocessor,
+    category_slots,
+    fit_categories,
+    fit_medians,
+    fit_modes,
+    fit_scaling,
+)
 from readmit.operators.mlp import TENSORS, MLPClassifier, MLPModel
 from readmit.operators.split import stratified_split as split_rows
 from readmit.operators.split import with_row_ids
@@ -145,8 +152,7 @@ def evaluate(scored: DataFrame, actual: str = "actual", predicted: str = "predic
                                  extended=True).first().asDict()
     ranks = ranking.rank_metrics(scored, actual, score).first()
     row["roc_auc"], row["pr_auc"] = ranks["roc_auc"], ranks["average_precision"]
-    if row["balanced_accuracy"] is None and (row["tp"] + row["fn"] + row["tn"] + row["fp"]) > 0:
-        row["balanced_accuracy"] = 0.0
+    row["balanced_accuracy"] = (row["recall"] + row["specificity"]) / 2
     return row
 
 
@@ -162,7 +168,7 @@ def save_artifacts(run: TrainingRun, model_dir: str) -> str:
     spark = run.split.sparkSession
     version, path = begin_version(model_dir)
     run.model.weights_frame(spark).coalesce(1).write.parquet(f"{path}/weights")
-    run.prep.to_frame(spark).coalesce(1).write.parquet(f"{path}/preprocessor")
+    run.prep.to_frame(spark).write.parquet(f"{path}/preprocessor")
     s = run.summary
     write_confusion_matrix(spark, s, f"{path}/confusion_matrix.csv")
     write_metrics(spark, s, f"{path}/metrics.json")
@@ -218,13 +224,6 @@ def standard_scale(spark: SparkSession, raw_dir: str) -> DataFrame:
     return fit_scaling(f, {c: medians[c] for c in schemas.NUMERIC_FEATURES})
 
 
-def _modes(counts: DataFrame) -> DataFrame:
-    """``feature, mode``: the most frequent category of each feature, the smallest on a tie."""
-    return (counts.filter(F.col("category").isNotNull()).groupBy("feature")
-            .agg(F.min_by("category", F.struct((-F.col("n")).alias("n"),
-                                               F.col("category"))).alias("mode")))
-
-
 def impute_mode(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Most frequent value (smallest on a tie) and missing count of each categorical feature."""
     counts = fit_categories(feature_plan.keyed_features(spark, raw_dir),
@@ -232,21 +231,7 @@ def impute_mode(spark: SparkSession, raw_dir: str) -> DataFrame:
     missing = (counts.groupBy("feature")
                .agg(F.coalesce(F.sum(F.when(F.col("category").isNull(), F.col("n"))),
                                F.lit(0)).cast("bigint").alias("n_missing")))
-    return missing.join(_modes(counts), "feature", "left").select("feature", "mode", "n_missing")
-
-
-def category_slots(counts: DataFrame) -> DataFrame:
-    """``feature, category, slot, n`` from the counts of :func:`fit_categories`.
-
-    Missing values count towards the mode; slots number the categories of a
-    feature from 1 in code-point order. The modes are one row per feature, so
-    they are broadcast.
-    """
-    filled = (counts.join(F.broadcast(_modes(counts)), "feature")
-              .groupBy("feature", F.coalesce("category", "mode").alias("category"))
-              .agg(F.sum("n").cast("bigint").alias("n")))
-    slot = F.row_number().over(Window.partitionBy("feature").orderBy("category"))
-    return filled.select("feature", "category", slot.alias("slot"), "n")
+    return missing.join(fit_modes(counts), "feature", "left").select("feature", "mode", "n_missing")
 
 
 def one_hot_encode(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -335,6 +320,11 @@ def batch_score_encounters(spark: SparkSession, raw_dir: str, model_dir: str | N
     return read_published(spark, target)
 
 
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two tables hold the same rows equally often."""
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
 def model_save_load(spark: SparkSession, raw_dir: str,
                     model_dir: str | None = None) -> DataFrame:
     """Save a fitted preprocessor and network, load them back and compare.
@@ -356,7 +346,7 @@ def model_save_load(spark: SparkSession, raw_dir: str,
         "encounter_id", F.col("probability").alias("p2"))
     same = (before.join(after, "encounter_id", "full")
             .agg(F.count_if(~F.col("p1").eqNullSafe(F.col("p2")))).first()[0] == 0)
-    same = same and prep2.rows() == run.prep.rows()
+    same = same and same_rows(prep2.to_frame(spark), run.prep.to_frame(spark))
     rows = []
     for k in TENSORS:
         a, b = run.model.params[k], model2.params[k]

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import os
+import random
+import statistics
+import subprocess
+import sys
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from readmit.operators import mlp
-from readmit.operators.encoding import Preprocessor, fit_categories
+from readmit.operators.encoding import Preprocessor, category_slots, fit_categories, fit_medians
 from readmit.operators.split import with_row_ids
 from readmit.plans import model
 from readmit.sources import files
@@ -62,22 +68,22 @@ def keyed(spark):
 
 
 def test_training_learns_and_repeats(spark, keyed):
-    run = model.fit_run(keyed, epochs=6, shards=2)
+    run = model.fit_run(keyed, epochs=6, shard_rows=300)
     losses = [loss for _, loss in run.model.loss_history]
     assert len(losses) == 6 and all(np.isfinite(losses)) and losses[-1] < losses[0]
     assert run.summary["roc_auc"] > 0.8
     assert run.summary["n_test"] == 120
     assert sum(run.summary[k] for k in ("tn", "fp", "fn", "tp")) == 120
-    again = model.fit_run(keyed, epochs=6, shards=2)
+    again = model.fit_run(keyed, epochs=6, shard_rows=300)
     for k in mlp.TENSORS:
         np.testing.assert_array_equal(run.model.params[k], again.model.params[k])
 
 
 def test_save_and_load_score_identically(spark, keyed, tmp_folder):
-    run = model.fit_run(keyed, epochs=2, shards=2)
+    run = model.fit_run(keyed, epochs=2, shard_rows=300)
     model.save_artifacts(run, tmp_folder)
     prep, net = model.load_model(spark, tmp_folder)
-    assert prep.rows() == run.prep.rows()
+    assert model.same_rows(prep.to_frame(spark), run.prep.to_frame(spark))
     before = model.batch_score(keyed, run.prep, run.model).select(
         "encounter_id", F.col("probability").alias("p1"))
     after = model.batch_score(keyed.repartition(3), prep, net).select(
@@ -106,7 +112,8 @@ def test_encoder_fit(spark):
     mean = sum(filled) / 5
     std = (sum((v - mean) ** 2 for v in filled) / 5) ** 0.5
     assert prep.means["x"] == pytest.approx(mean) and prep.scales["x"] == pytest.approx(std)
-    assert prep.modes["c"] == "a" and prep.vocab["c"] == ["a", "b"]
+    assert prep.modes["c"] == "a" and prep.widths == [2]
+    assert sorted(map(tuple, prep.slots.collect())) == [("c", "a", 1, 3), ("c", "b", 2, 2)]
     out = prep.assemble(spark.createDataFrame([(1.0, "zz"), (None, "b")], "x double, c string"), [])
     vecs = [r["features"] for r in out.collect()]
     assert vecs[0][1:] == [0.0, 0.0] and vecs[1][1:] == [0.0, 1.0]
@@ -121,7 +128,7 @@ def test_pipeline_stages(spark, keyed):
     )
 
     fitted = Pipeline(stages=[ReadmissionEncoder(layout="compact"),
-                              ReadmissionNetwork(epochs=3, shards=2)]).fit(keyed)
+                              ReadmissionNetwork(epochs=3, shard_rows=300)]).fit(keyed)
     scored = fitted.transform(keyed)
     assert set(scored.columns) >= {"encounter_id", "target", "probability", "prediction"}
     assert "num" not in scored.columns and scored.count() == 600
@@ -130,6 +137,49 @@ def test_pipeline_stages(spark, keyed):
     assert widths == {2 + 3}
 
 
+def test_saved_pipelines_score_identically_in_a_new_process(spark, keyed, tmp_folder):
+    from pyspark.ml import Pipeline
+
+    from readmit.operators.estimators import ReadmissionEncoder, ReadmissionNetwork
+
+    pipeline = Pipeline(stages=[ReadmissionEncoder(layout="compact"), ReadmissionNetwork(epochs=2, shard_rows=300)])
+    pipeline.save(f"{tmp_folder}/pipeline")
+    fitted = Pipeline.load(f"{tmp_folder}/pipeline").fit(keyed)
+    fitted.save(f"{tmp_folder}/fitted")
+    keyed.write.parquet(f"{tmp_folder}/rows")
+    script = f"""
+from pyspark.ml import PipelineModel
+from readmit.session import build_session
+spark = build_session(master="local[2]")
+PipelineModel.load({tmp_folder + "/fitted"!r}).transform(spark.read.parquet({tmp_folder + "/rows"!r})).write.parquet({tmp_folder + "/scored"!r})
+"""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    subprocess.run([sys.executable, "-c", script], check=True, cwd=root, timeout=300)
+    assert model.same_rows(spark.read.parquet(f"{tmp_folder}/scored"), fitted.transform(keyed))
+
+
+def test_tasks_grow_with_the_rows():
+    trainer = mlp.MLPClassifier(shard_rows=1000)
+    assert [trainer.shards(n) for n in (0, 1000, 10_000, 100_000)] == [1, 1, 10, 100]
+
+
+def test_averages_over_many_shards(spark):
+    rng = np.random.default_rng(1)
+    rows = [(chunk, shard, shard + 1, 0.5, 3, [float(x) for x in rng.random(4)]) for chunk in (0, 1) for shard in range(150)]
+    rows += [(-1, shard, shard + 1, 0.5, shard, []) for shard in range(150)]
+    got = {r["chunk"]: r for r in mlp.average_shards(spark.createDataFrame(rows, mlp._SHARD_SCHEMA), 150).collect()}
+    for chunk in (0, 1):
+        want = np.average([r[5] for r in rows if r[0] == chunk], axis=0, weights=range(1, 151))
+        np.testing.assert_allclose(got[chunk]["values"], want, rtol=1e-5)
+    assert (got[-1]["n"], got[-1]["loss"], got[-1]["steps"]) == (150 * 151 // 2, 75.0, 149)
+
+
+@pytest.mark.parametrize("y, want", [(1, 0.25), (0, 0.25)])
+def test_balanced_accuracy_of_one_class_counts_the_other_as_zero(spark, y, want):
+    scored = spark.createDataFrame([(y, 1, 0.9), (y, 0, 0.1)], "actual int, prediction int, probability double")
+    assert model.evaluate(scored)["balanced_accuracy"] == want
+
+
 def test_approximate_median_is_a_middle_value(spark):
     df = spark.createDataFrame([(float(v),) for v in range(1, 1002)], "x double")
     prep = Preprocessor.fit(df, ["x"], [], exact_median=False)
@@ -139,7 +189,7 @@ def test_approximate_median_is_a_middle_value(spark):
 
 def test_training_from_an_exported_csv_without_ids(spark, keyed, tmp_folder):
     files.write_csv(keyed.drop("encounter_id", "patient_nbr"), f"{tmp_folder}/features")
-    run = model.fit_run(files.read_csv(spark, f"{tmp_folder}/features"), epochs=1, shards=2)
+    run = model.fit_run(files.read_csv(spark, f"{tmp_folder}/features"), epochs=1, shard_rows=300)
     assert (run.summary["n_train"], run.summary["n_test"]) == (480, 120)
 
 
@@ -150,10 +200,35 @@ def test_row_ids_tell_copies_apart(spark):
     assert ids == sorted(map(tuple, with_row_ids(df.repartition(5), block=7).collect()), key=str)
 
 
-def test_category_slots_match_the_encoder(spark):
-    df = spark.createDataFrame([("b",), ("a",), ("b",), (None,), ("\u00e9",)], "c string")
-    want = [(f, c, slot, n) for kind, f, c, slot, _, n in Preprocessor.fit(df, [], ["c"]).rows() if kind == "category"]
-    assert sorted(map(tuple, model.category_slots(fit_categories(df, ["c"])).collect())) == sorted(want)
+def test_exact_medians(spark):
+    rng = random.Random(6)
+    columns = {
+        "wide": [rng.choice([-1, 1]) * 10.0 ** rng.randint(-300, 300) for _ in range(1001)],
+        "even": [float(rng.randint(0, 9)) for _ in range(1000)] + [None],
+        "same": [2.5] * 1001,
+        "gaps": [rng.choice([None, float("nan"), rng.random()]) for _ in range(1001)],
+        "none": [None] * 1001,
+    }
+    df = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"{c} double" for c in columns)).repartition(7)
+    got = {r["feature"]: (r["median"], r["n_missing"]) for r in fit_medians(df, list(columns)).collect()}
+    for name, values in columns.items():
+        known = [v for v in values if v is not None and v == v]
+        assert got[name] == (pytest.approx(statistics.median(known)) if known else None, 1001 - len(known))
+
+
+def test_slots_number_categories_in_order(spark):
+    words = sorted({f"{k * 7919 % 1000:x}" for k in range(900)} | {"\u00e9", "", "\U0001f600"}, key=lambda w: w.encode())
+    df = spark.createDataFrame([(w, None) for w in words] + [(words[5], "x"), (None, "y"), (None, "y")], "c string, d string").repartition(5)
+    got = {(r["feature"], r["category"]): (r["slot"], r["n"]) for r in category_slots(fit_categories(df, ["c", "d"])).collect()}
+    assert got == {("c", w): (k, 4 if k == 6 else 1) for k, w in enumerate(words, 1)} | {("d", "x"): (1, 1), ("d", "y"): (2, len(words) + 2)}
+
+
+def test_large_vocabularies_are_joined_without_broadcast(spark, monkeypatch):
+    df = spark.createDataFrame([(k, f"w{k % 50}") for k in range(200)], "x int, c string")
+    prep = Preprocessor.fit(df, ["x"], ["c"])
+    small = sorted(prep.compact(df, ["c"]).collect())
+    prep.slot_bytes = 1 << 40
+    assert sorted(prep.compact(df, ["c"]).collect()) == small
 
 
 def test_blocks_keep_rows_in_order():
