@@ -17,9 +17,12 @@ Events at the same instant are not earlier than each other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Microseconds.
+DAY = 86_400_000_000
+
 
 def prior_events(df: DataFrame, key: str, ts: str, slice_seconds: int = 3600) -> DataFrame:
     """``df`` plus ``prior_count`` and ``prev_ts_micros`` per row.
@@ -47,3 +50,34 @@ def prior_events(df: DataFrame, key: str, ts: str, slice_seconds: int = 3600) ->
                         .cast("bigint").alias("prior_count"),
                         F.coalesce(F.max("_us").over(inside_earlier), F.col("_prev_slice_max"))
                         .alias("prev_ts_micros")))
+
+
+def earlier_max(df: DataFrame, key: str, at: str, value: Column, name: str, slice_width: int = DAY) -> DataFrame:
+    """``df`` with ``name``: the largest ``value`` among rows of the same ``key`` whose ``at`` is smaller.
+
+    ``at`` is a whole number, such as a time in microseconds, and ``slice_width`` is in its units; ``key`` and ``at``
+    must be non-NULL. Work is split by key and slice as described above, so one key may hold most rows.
+    """
+    rows = df.withColumn("_slice", F.floor(F.col(at) / slice_width)).withColumn("_value", value)
+    slices = rows.groupBy(key, "_slice").agg(F.max("_value").alias("_top"))
+    before = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.select(key, "_slice", F.max("_top").over(before).alias("_carried"))
+    inside = Window.partitionBy(key, "_slice").orderBy(at).rangeBetween(Window.unboundedPreceding, -1)
+    return (rows.join(slices, [key, "_slice"])
+            .select(*df.columns, F.greatest(F.max("_value").over(inside), "_carried").alias(name)))
+
+
+def as_of_join(left: DataFrame, right: DataFrame, key: str, at: str, since: str) -> DataFrame:
+    """Rows of ``left`` with the columns of the latest ``right`` row of their ``key`` whose ``since`` is not after ``at``.
+
+    ``right`` has one row per ``key`` and ``since``. Rows of ``left`` that find none are left out, as are NULL keys and times.
+    """
+    added = [c for c in right.columns if c not in (key, since)]
+    # Of equal times the right row comes first.
+    versions = (right.where(F.col(key).isNotNull() & F.col(since).isNotNull())
+                .select(key, (F.unix_micros(since) * 2).alias("_at"), F.struct(since, *added).alias("_version")))
+    asked = (left.where(F.col(key).isNotNull() & F.col(at).isNotNull())
+             .select(key, (F.unix_micros(at) * 2 + 1).alias("_at"), F.struct(*left.columns).alias("_row")))
+    both = asked.unionByName(versions, allowMissingColumns=True)
+    found = earlier_max(both, key, "_at", F.col("_version"), "_found", 2 * DAY)
+    return found.where("_row is not null and _found is not null").select("_row.*", *(f"_found.{c}" for c in added))
