@@ -20,7 +20,8 @@ SAMPLE, SAMPLE_CHARS = 300, 50_000
 MARKUP = re.compile(
     r"<(script|style|noscript|template|textarea|select|svg|iframe|title)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
     r"|<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)"
-    r"|<(/?)([a-z][\w:-]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*?)>", re.S | re.I)
+    # A quote counts alone only if no partner follows. A tag that never ends goes up to the next > or the end of the page.
+    r"|<(/?)([a-z][\w:-]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|\"(?![^\"]*\")|'(?![^']*'))*+(?=>)|[^>]*+)(?:>|\Z)", re.S | re.I)
 ATTRIBUTE = re.compile(r"\b(class|id|role|data-truth)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rt rp s samp "
                    "small span strike strong sub sup time tt u var wbr".split())

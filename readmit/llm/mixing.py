@@ -145,14 +145,14 @@ def _with_source(rows: DataFrame, by_source: DataFrame) -> DataFrame:
 
 def take_copies(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """The rows of ``docs`` as often as ``mix`` takes them; rows that repeat id and text count once, together."""
-    columns = docs.columns
     counts = mix.groupBy("doc_id", "text_key").agg(F.sum("copies").alias("_copies")).select(
         F.coalesce("doc_id", F.lit(-1)).alias("_id"), F.col("doc_id").isNull().alias("_none"),
         F.col("text_key").alias("_key"), "_copies").where("_copies > 0")
     first = Window.partitionBy("_id", "_none", "_key").orderBy("_id")
-    return (docs.withColumns({"_id": F.coalesce("doc_id", F.lit(-1)), "_none": F.col("doc_id").isNull(), "_key": F.xxhash64("text")})
+    # The rows travel as one column, so that their own columns can have any names.
+    return (docs.select(F.struct("*").alias("_all"), F.coalesce("doc_id", F.lit(-1)).alias("_id"), F.col("doc_id").isNull().alias("_none"), F.xxhash64("text").alias("_key"))
             .join(counts, ["_id", "_none", "_key"]).withColumn("_row", F.row_number().over(first)).where("_row = 1")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*columns))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select("_all.*"))
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:

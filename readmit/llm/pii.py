@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -122,6 +123,15 @@ def find_personal_data(text: str, tagged: list[Span]) -> tuple[list[Span], list[
     """Pattern spans, and all spans: tagged ones are added where they hold up and touch no other."""
     base = pattern_spans(text)
     spans = list(base)
+    # Stretches that spans cover, in order and apart from each other.
+    starts: list[int] = []
+    ends: list[int] = []
+    for _, start, end in sorted(base, key=lambda s: s[1:]):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
     for kind, start, end in tagged:
         piece = text[start:end]
         start, end = start + len(piece) - len(piece.lstrip()), end - len(piece) + len(piece.rstrip())
@@ -129,8 +139,12 @@ def find_personal_data(text: str, tagged: list[Span]) -> tuple[list[Span], list[
             start -= 1
         while kind and "0" <= text[end:end + 1] <= "9":
             end += 1
-        if _plausible(kind, text[start:end]) and all(end <= a or start >= b for _, a, b in spans):
+        at = bisect_right(starts, start)
+        free = (not at or ends[at - 1] <= start) and (at == len(starts) or end <= starts[at])
+        if free and _plausible(kind, text[start:end]):
             spans.append((kind, start, end))
+            starts.insert(at, start)
+            ends.insert(at, end)
     return sorted(base), sorted(spans)
 
 

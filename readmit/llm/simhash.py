@@ -163,9 +163,10 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 4, max_distance: int = 4) -
     apart by a group's decision and stay, but for such repeats.
     """
     gone = near_duplicates(docs, shingle, max_distance).where("doc_id != component_id").select("doc_id").distinct()
-    left = docs.join(gone, "doc_id", "left_anti").withColumn("_text_key", F.xxhash64("text"))
-    first = F.row_number().over(Window.partitionBy("doc_id", "_text_key").orderBy("doc_id"))
-    return left.withColumn("_row", first).where("_row = 1").select(*docs.columns)
+    # The rows travel as one column, so that their own columns can have any names.
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.struct("*").alias("all"))
+    first = F.row_number().over(Window.partitionBy("doc_id", "text_key").orderBy("doc_id"))
+    return rows.join(gone, "doc_id", "left_anti").withColumn("turn", first).where("turn = 1").select("all.*")
 
 
 def simhash_documents(spark: SparkSession, folder: str) -> DataFrame:
