@@ -15,7 +15,7 @@ import importlib
 from readmit.session import build_session
 
 MODULES = ("clean", "features", "checks", "audit", "analytics", "exports", "incremental",
-           "model", "pipeline")
+           "model", "pipeline", "timeline", "release", "experiments")
 
 
 def find_job(name: str):
