@@ -91,6 +91,14 @@ def test_components_of_a_chain_a_star_and_loops(spark, empty):
     assert got == {**dict.fromkeys(range(41), 0), **dict.fromkeys(range(100, 140), 100), 200: 200, 300: 200}
 
 
+def test_links_that_are_stars_already_take_no_round(spark, empty):
+    links = spark.createDataFrame([(1, 2), (3, 1), (10, 11)], "a bigint, b bigint")
+    got = {r["node"]: r["component"] for r in connected_components(links, max_rounds=0).collect()}
+    assert got == {1: 1, 2: 1, 3: 1, 10: 10, 11: 10}
+    with pytest.raises(RuntimeError):
+        connected_components(spark.createDataFrame([(1, 2), (2, 3)], "a bigint, b bigint"), max_rounds=0)
+
+
 def test_lines_keep_one_of_each_group(spark, empty):
     rng = random.Random(2)
     line, other = words(rng, 40), words(rng, 30)
