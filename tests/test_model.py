@@ -9,6 +9,7 @@ import subprocess
 import sys
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -235,3 +236,26 @@ def test_blocks_keep_rows_in_order():
     frames = [mlp.pd.DataFrame({"x": range(a, b)}) for a, b in ((0, 5), (5, 5), (5, 12))]
     cut = [list(b["x"]) for b in mlp.blocks(iter(frames), 4)]
     assert cut == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9, 10, 11]]
+
+
+def test_postponed_steps_train_the_same_network_as_dense_ones():
+    rng = np.random.default_rng(5)
+    dense, late = ([mlp.init_params(60, 4, (8, 4)) for _ in range(1)] + [{k: np.zeros_like(a) for k, a in mlp.init_params(60, 4, (8, 4)).items()}
+                   for _ in range(2)] for _ in range(2))
+    adam = mlp.PostponedAdam(*late, 0, 4, 1e-2)
+    for t in range(1, 301):
+        num, cat = rng.standard_normal((8, 4)).astype(np.float32), rng.integers(4, 60, (8, 2))
+        cat[0, 0], y = -1, rng.integers(0, 2, 8).astype(float)
+        loss, g = mlp.loss_and_grads(dense[0], num, cat, y, np.random.default_rng(t), (0.3, 0.2))
+        mlp.adam_step(*dense, g, t, 1e-2)
+        assert abs(adam.step(num, cat, y, np.random.default_rng(t), (0.3, 0.2)) - loss) < 1e-2
+    adam.finish()
+    for one, other in zip(dense, late):
+        assert all(np.allclose(one[k], other[k], atol=5e-3) for k in mlp.TENSORS)
+
+
+def test_states_that_travel_do_not_grow_with_the_shards():
+    trainer = mlp.MLPClassifier()
+    assert [trainer.tasks(n) for n in (1, 20, 64, 1600, 4096, 8192)] == [1, 20, 64, 64, 64, 128]
+    frames = [pd.DataFrame({"_shard": s}) for s in ([0, 0, 2], [2, 2], [], [5])]
+    assert [(s, len(rows)) for s, rows in mlp.by_shard(frames)] == [(0, 2), (2, 1), (2, 2), (5, 1)]
