@@ -7,6 +7,7 @@ import random
 import statistics
 import subprocess
 import sys
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,7 @@ from readmit.operators import mlp
 from readmit.operators.encoding import Preprocessor, category_slots, fit_categories, fit_medians
 from readmit.operators.split import with_row_ids
 from readmit.plans import model
+from readmit.session import stored
 from readmit.sources import files
 
 
@@ -259,3 +261,30 @@ def test_states_that_travel_do_not_grow_with_the_shards():
     assert [trainer.tasks(n) for n in (1, 20, 64, 1600, 4096, 8192)] == [1, 20, 64, 64, 64, 128]
     frames = [pd.DataFrame({"_shard": s}) for s in ([0, 0, 2], [2, 2], [], [5])]
     assert [(s, len(rows)) for s, rows in mlp.by_shard(frames)] == [(0, 2), (2, 1), (2, 2), (5, 1)]
+
+
+def test_training_leaves_no_shuffle_files_of_its_epochs(keyed, spark, monkeypatch):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, during, average = spark.conf.get(setting), [], mlp.average_shards
+    monkeypatch.setattr(mlp, "average_shards", lambda *args: during.append(spark.conf.get(setting)) or average(*args))
+    model.fit_run(keyed, epochs=2, shard_rows=300)
+    assert during == ["true"] * 2 and spark.conf.get(setting) == before
+
+
+def test_packed_blocks_are_small_and_hold_the_same_rows():
+    rng = np.random.default_rng(3)
+    rows = pd.DataFrame({"_y": rng.integers(0, 2, 5000).astype(float), "num": list(rng.integers(0, 9, (5000, 4)).astype(np.float32)),
+                         "cat": list(rng.integers(-1, 40, (5000, 3)))})
+    shard, *packed = mlp.pack_block(7, rows)
+    num, cat, y = mlp.unpack_block(*packed)
+    assert shard == 7 and sum(map(len, packed[1:])) < 5000 * 12
+    np.testing.assert_array_equal(num, np.stack(rows["num"]))
+    np.testing.assert_array_equal(cat, np.stack(rows["cat"]))
+    np.testing.assert_array_equal(y, rows["_y"])
+
+
+def test_stored_rows_take_a_fraction_of_their_width(spark):
+    df = spark.range(20_000).select("id", *(F.concat(F.lit("category "), F.col("id") % k).alias(f"c{k}") for k in range(2, 12)))
+    kept = stored(df, "wide")
+    files = [os.path.getsize(unquote(urlparse(f).path)) for f in kept.inputFiles()]
+    assert sum(files) < 20_000 * 20 and kept.dtypes == df.dtypes and model.same_rows(kept, df)
