@@ -288,3 +288,12 @@ def test_stored_rows_take_a_fraction_of_their_width(spark):
     kept = stored(df, "wide")
     files = [os.path.getsize(unquote(urlparse(f).path)) for f in kept.inputFiles()]
     assert sum(files) < 20_000 * 20 and kept.dtypes == df.dtypes and model.same_rows(kept, df)
+
+
+def test_an_epoch_sends_few_states(keyed, monkeypatch):
+    sent, average = [], mlp.average_shards
+    monkeypatch.setattr(mlp, "average_shards", lambda states, n: sent.append((states.where("chunk < 0").count(), n)) or average(states, n))
+    run = model.fit_run(keyed.limit(700), epochs=1, shard_rows=7, batch_size=7)
+    assert run.summary["n_train"] > 64 * 7 and len(run.model.loss_history) == 1
+    assert sent == [(32, 32)]
+    assert [mlp.MLPClassifier.senders(n) for n in (1, 20, 64, 128)] == [1, 20, 32, 64]
