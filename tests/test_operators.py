@@ -142,6 +142,18 @@ def test_merge_is_independent_of_batching(spark):
     assert all(r[0] is not None for r in want)
 
 
+def test_merge_reads_and_shuffles_the_current_table_once(spark):
+    schema = "k bigint, v bigint, loaded_at timestamp, _bucket int"
+    current = spark.createDataFrame([(k, 0, dt.datetime(2024, 1, 1), k % 3) for k in range(9)], schema)
+    batch = spark.createDataFrame([(1, 5, dt.datetime(2024, 2, 1), 1), (1, 4, dt.datetime(2024, 1, 9), 1), (3, 9, dt.datetime(2023, 1, 1), 0)], schema)
+    merged = merge_latest(current, batch, ["k"])
+    plan = merged._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan and plan.count("Scan") == 2
+    exchanges = merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    assert exchanges == 2  # the batch by key, then both tables by bucket
+    assert {r["k"]: r["v"] for r in merged.collect()} == {k: 5 if k == 1 else 0 for k in range(9)}
+
+
 def test_prior_events_match_brute_force(spark):
     rng = random.Random(5)
     t0 = dt.datetime(2024, 1, 1)
