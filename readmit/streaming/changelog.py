@@ -23,8 +23,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from readmit.operators.merge import key_present, latest_per_key
+from readmit.session import setting
 from readmit.sources.tables import current_version, publish_table, published_children
 
+#: Keeps the state on local disk with a bounded cache; Spark's default holds every key on the executors' heap.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _rank_columns(df: DataFrame, keys: list[str], load_time: str) -> list:
     rest = [f for f in df.schema.fields if f.name not in keys and f.name != load_time]
@@ -63,7 +67,8 @@ def start_changelog(stream: DataFrame, keys: list[str], log_path: str, checkpoin
     Each micro-batch goes to its own folder ``batch-<id>`` as a published
     version, so a replayed batch replaces its own output and is never counted
     twice. With ``set_aside_path``, rows with a NULL key part are published
-    there per micro-batch in the same way. Returns the running query.
+    there per micro-batch in the same way. The state lies in RocksDB; a checkpoint begun
+    with another state store keeps that one. Returns the running queries.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         publish_table(batch, f"{log_path}/batch-{batch_id:012d}")
@@ -79,7 +84,8 @@ def start_changelog(stream: DataFrame, keys: list[str], log_path: str, checkpoin
                                 if set_aside_path else [])):
         writer = writer.trigger(availableNow=True) if available_now \
             else writer.trigger(processingTime="1 minute")
-        queries.append(writer.start())
+        with setting(stream.sparkSession, "spark.sql.streaming.stateStore.providerClass", STATE_STORE):
+            queries.append(writer.start())
     return queries
 
 
