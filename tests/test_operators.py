@@ -198,3 +198,17 @@ def test_clean_build_with_hot_patients_equals_plain_build(spark, sf_small):
     split = clean.join_stages(st.encounters_clean, st.patients_clean, st.treatments_clean,
                               st.diagnoses_wide, busiest)
     assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, split.collect()), key=str)
+
+
+def test_latest_version_of_each_position_is_pivoted_with_one_shuffle(spark):
+    from readmit.operators.reshape import pivot_latest, pivot_wide
+
+    rng = random.Random(5)
+    day = lambda: rng.choice([None, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2), dt.datetime(1960, 1, 1)])
+    rows = [(rng.choice([None, 1, 2, 3, 4]), rng.choice([None, 1, 2, 3, 4]), rng.choice([None, "", "a", "b", "c"]), day())
+            for _ in range(150)]
+    df = spark.createDataFrame(rows, "k bigint, p bigint, v string, loaded_at timestamp")
+    once = pivot_latest(df, "k", "p", "v", "loaded_at")
+    assert once._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    want = pivot_wide(dedup(df, ["k", "p"]), "k", "p", "v")
+    assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from readmit.plans import analytics, audit, checks, clean, features
+from readmit.session import setting
 
 PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                     "PythonUDF")
@@ -28,3 +29,11 @@ def test_no_python_in_relational_jobs(spark, sf_small, job):
 def test_scan_reads_only_needed_columns(spark, sf_small):
     plan = _plan(clean.table_scan(spark, sf_small))
     assert "loaded_at" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_feature_rows_are_not_shuffled_again_for_a_join_by_encounter(spark, sf_small):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        keyed = features.keyed_features(spark, sf_small)
+        joined = keyed.join(spark.range(9).withColumnRenamed("id", "encounter_id"), "encounter_id")
+        before, after = (_plan(df).count("Exchange hashpartitioning(encounter_id") for df in (keyed, joined))
+    assert after == before + 1  # the other table's
